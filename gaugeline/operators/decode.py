@@ -41,6 +41,19 @@ def _error(utf8_ok: Column | None, json_ok: Column, sensor_id: Column, value: Co
             .when(ts.isNull(), F.lit("bad_time")))
 
 
+def _fence(df: DataFrame, passthrough: list[str]) -> DataFrame:
+    """End a decode in a one-row generator.
+
+    Catalyst pushes a filter such as ``error IS NULL`` down through plain
+    projections by inlining their expressions, which would repeat the JSON
+    parse inside the predicate.  A filter on generated columns stays above
+    the generator, so each payload is parsed once; filters on the
+    pass-through columns (seq, arrival time) still reach the scan.
+    """
+    computed = [c for c in df.columns if c not in passthrough]
+    return df.select(*passthrough, F.inline(F.array(F.struct(*computed))))
+
+
 def _typed_reading(df: DataFrame, id_v: str, value_v: str, name: str, time_text: str,
                    keep: list[str]) -> DataFrame:
     """Turn chosen raw fields into typed reading columns, one step per projection.
@@ -103,7 +116,7 @@ def decode_envelopes(landing: DataFrame, with_extras: bool = False) -> DataFrame
         *[F.when(usable, F.col(c)).alias(c) for c in [*READING_COLUMNS, "message", "unit"]],
         F.when(F.col("error").isNull(), route_of(F.col("sensor_id"))).alias("route"),
         "error", *(["_map"] if with_extras else []))
-    return out
+    return _fence(out, ["seq", "received_at"])
 
 
 def canonical_readings(landing: DataFrame) -> DataFrame:
@@ -146,8 +159,9 @@ def decode_topic_records(records: DataFrame) -> DataFrame:
                    _error(None, F.col("_json_ok"), F.col("sensor_id"), F.col("sensor_value"),
                           F.col("sensor_timestamp")).alias("error"))
     ok = F.col("error").isNull()
-    return df.select(*base, *[F.when(ok, F.col(c)).alias(c) for c in [*READING_COLUMNS, "message"]],
-                     "error")
+    out = df.select(*base, *[F.when(ok, F.col(c)).alias(c) for c in [*READING_COLUMNS, "message"]],
+                    "error")
+    return _fence(out, base)
 
 
 def usable_topic_records(records: DataFrame) -> DataFrame:

@@ -14,9 +14,26 @@ def start(spark: SparkSession, job: str) -> str:
     return run_dir(spark, job)
 
 
+# Tables whose rows carry JSON to decode; small files of them are spread out.
+PAYLOAD_TABLES = ("landing_event", "sensor_topic")
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores.
+
+    A large input already has many file splits and is left alone; a small
+    file with few row groups would otherwise decode on one or two cores.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def tables(spark: SparkSession, base: str, *names: str) -> list[DataFrame]:
     use_utc(spark)
-    return [read_table(spark, base, n) for n in names]
+    return [spread(read_table(spark, base, n)) if n in PAYLOAD_TABLES else read_table(spark, base, n)
+            for n in names]
 
 
 def materialize(df: DataFrame, path: str) -> DataFrame:

@@ -12,7 +12,7 @@ from ..settings import ROLLUP_WIDTH, ROLLUP_WIDTH_SECONDS
 from ..sinks.store import DocumentStore
 from ..sources.topic import read_topic
 from ..sources.tables import table_path
-from .common import materialize, start
+from .common import materialize, spread, start
 from ..session import use_utc
 
 # Records of one topic are ordered by append time, then partition, then offset.
@@ -21,7 +21,7 @@ TOPIC_ORDER = F.struct("timestamp", "partition", "offset")
 
 def topic(spark: SparkSession, base: str) -> DataFrame:
     use_utc(spark)
-    return read_topic(spark, table_path(base, "sensor_topic"), transport="parquet")
+    return spread(read_topic(spark, table_path(base, "sensor_topic"), transport="parquet"))
 
 
 def read_topic_records(spark: SparkSession, base: str) -> DataFrame:
