@@ -15,8 +15,9 @@ from ..sources.tables import table_path
 from .common import materialize, spread, start
 from ..session import use_utc
 
-# Records of one topic are ordered by append time, then partition, then offset.
-TOPIC_ORDER = F.struct("timestamp", "partition", "offset")
+def topic_order():
+    """Order of records in the topic: append time, then partition, then offset."""
+    return F.struct("timestamp", "partition", "offset")
 
 
 def topic(spark: SparkSession, base: str) -> DataFrame:
@@ -32,7 +33,7 @@ def read_topic_records(spark: SparkSession, base: str) -> DataFrame:
 def global_topic_mean(spark: SparkSession, base: str) -> DataFrame:
     """All usable records reduced to one mean record, carrying the last record's name and time."""
     usable = decode.usable_topic_records(topic(spark, base))
-    out = batch_mean(usable, keys=(), order=TOPIC_ORDER)
+    out = batch_mean(usable, keys=(), order=topic_order())
     return out.select("sample_count", "sensor_value", F.col("_last_id").alias("sensor_id"),
                       "sensor_name", "sensor_timestamp", "doc_id")
 
@@ -42,7 +43,7 @@ def legacy_microbatch_rollup(spark: SparkSession, base: str,
     """The original consumer: one unkeyed record per arrival batch, a lone value halved."""
     usable = decode.usable_topic_records(topic(spark, base))
     batched = usable.withColumn("batch_start", interval_start(F.col("timestamp"), seconds))
-    out = batch_mean(batched, keys=["batch_start"], order=TOPIC_ORDER, halve_singletons=True)
+    out = batch_mean(batched, keys=["batch_start"], order=topic_order(), halve_singletons=True)
     return out.select("batch_start", "sample_count", "sensor_value",
                       F.col("_last_id").alias("sensor_id"), "sensor_name", "sensor_timestamp", "doc_id")
 
@@ -51,7 +52,7 @@ def arrival_batch_rollups(usable: DataFrame, seconds: int = ROLLUP_WIDTH_SECONDS
                           now=None) -> DataFrame:
     """One mean document per arrival batch (interval of append time) and sensor."""
     batched = usable.withColumn("batch_start", interval_start(F.col("timestamp"), seconds))
-    out = batch_mean(batched, keys=["batch_start", "sensor_id"], order=TOPIC_ORDER)
+    out = batch_mean(batched, keys=["batch_start", "sensor_id"], order=topic_order())
     return out.select("batch_start", "sensor_id", "sample_count", "sensor_value", "sensor_name",
                       "sensor_timestamp", "doc_id",
                       processing_time(now).alias("sensor_processing_timestamp"))
@@ -72,7 +73,7 @@ def topic_rollup_job(spark: SparkSession, base: str) -> DataFrame:
 
 def topic_event_time_rollups(usable: DataFrame, width: str = ROLLUP_WIDTH) -> DataFrame:
     """Per-sensor means over event-time windows, last record by topic order."""
-    out = window_rollup(usable, order=TOPIC_ORDER, width=width)
+    out = window_rollup(usable, order=topic_order(), width=width)
     return out.drop("sensor_processing_timestamp")
 
 

@@ -64,6 +64,21 @@ class DocumentStore:
                 .orderBy(F.col("created").desc()).first())
 
     # -- writing ------------------------------------------------------------
+    def bind_checkpoint(self, checkpoint: str) -> None:
+        """Tie this store to one stream checkpoint, refusing any other.
+
+        Streams write their epoch number as batch id; a new checkpoint would
+        restart at 0 and overwrite older batches.
+        """
+        marker = f"{self.root}/_writer"
+        if path_exists(self.spark, marker):
+            bound = self.spark.read.schema("checkpoint string").json(marker).first()["checkpoint"]
+            if bound != checkpoint:
+                raise ValueError(f"store {self.root} belongs to checkpoint {bound}, not {checkpoint}")
+            return
+        (self.spark.createDataFrame([(checkpoint,)], "checkpoint string")
+         .coalesce(1).write.json(marker))
+
     def write_batch(self, docs: DataFrame, batch_id: int, writer: str,
                     processing_ts=None) -> None:
         """Write one batch of documents; rewriting the same batch is idempotent.
