@@ -14,8 +14,18 @@ def route_of(sensor_id: Column) -> Column:
     return F.when(r == 0, F.lit(TOPIC_ROUTE)).when(r == 1, F.lit(STORE_ROUTE))
 
 
-def topic_routed(readings: DataFrame) -> DataFrame:
-    return readings.where(F.pmod(F.col("sensor_id"), F.lit(3)) == 0)
+def topic_routed(readings: DataFrame, event_time: str | None = None) -> DataFrame:
+    """Readings routed to the topic.
+
+    With ``event_time`` set on a watermarked stream, the predicate also
+    mentions the event-time column.  Catalyst pushes predicates that do not
+    below the watermark, which would then track only topic readings instead
+    of every reading the stream has seen.
+    """
+    on_topic = F.pmod(F.col("sensor_id"), F.lit(3)) == 0
+    if event_time is not None:
+        on_topic = F.when(F.col(event_time).isNotNull(), on_topic).otherwise(F.lit(False))
+    return readings.where(on_topic)
 
 
 def store_routed(readings: DataFrame, id_col: str = "sensor_id") -> DataFrame:
