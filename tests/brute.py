@@ -89,3 +89,23 @@ def changes(samples):
             kept.append(seq)
         last[dev] = value
     return kept
+
+
+REMOVED = {"name", "timestamp", "value", "id", "logger_name", "level", "host", "stack_info", "type",
+           "sensor", "path", "tags", "sensor_id", "message"}
+
+
+def extras(payload: bytes):
+    """Top-level fields normalisation keeps, as text; None for an unusable payload."""
+    if decode_payload(payload)[0] is not None:
+        return None
+    obj = json.loads(payload.decode("utf-8"))
+    out = {}
+    for k, v in obj.items():
+        if k in REMOVED:
+            continue
+        if v is None or isinstance(v, str):
+            out[k] = v
+        else:
+            out[k] = json.dumps(v, separators=(",", ":"), ensure_ascii=False)
+    return out

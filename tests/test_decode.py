@@ -75,3 +75,19 @@ def test_decode_parses_each_payload_once(spark, sf001):
     landing = read_table(spark, sf001, "landing_event")
     plan = decode.canonical_readings(landing)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("from_json") == 1
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_surviving_fields_match_reference(spark, which, request):
+    from gaugeline.settings import REMOVED_FIELDS
+
+    from .brute import extras
+
+    landing = read_table(spark, request.getfixturevalue(which), "landing_event")
+    got = {r["seq"]: r["extras"] for r in decode.surviving_fields(landing, REMOVED_FIELDS).collect()}
+    expected = {}
+    for r in landing.select("seq", "payload").collect():
+        e = extras(bytes(r["payload"]))
+        if e is not None:
+            expected[r["seq"]] = e
+    assert got == expected
