@@ -74,23 +74,22 @@ def late_readings(spark: SparkSession, base: str, batch_seconds: int = 20) -> Da
 
 
 def duplicate_deliveries(spark: SparkSession, base: str) -> DataFrame:
-    """Payloads delivered two or more times, compared byte for byte.
+    """Payloads delivered two or more times, compared by content.
 
-    A first pass groups small (hash, length) keys to find candidates, so
-    only payloads that may repeat are shuffled whole for the exact grouping.
+    Payloads are grouped by their SHA-256 digest, a 64-bit hash and their
+    length, so only these small keys are shuffled and every group, even one
+    holding a third of all events (such as empty payloads), is combined
+    map-side.  Two different payloads would have to collide in both hashes
+    and the length to be grouped together.
     """
     (landing,) = tables(spark, base, "landing_event")
-    keyed = landing.select("seq", "payload", F.xxhash64("payload").alias("_h"),
-                           F.length("payload").alias("_n"))
-    candidates = (keyed.groupBy("_h", "_n").agg(F.count(F.lit(1)).alias("_c"))
-                  .where(F.col("_c") > 1).select("_h", "_n"))
-    return (keyed.join(candidates, ["_h", "_n"], "left_semi")
-            .groupBy("payload")
+    keys = [F.sha2("payload", 256).alias("_sha"), F.xxhash64("payload").alias("_h"),
+            F.length("payload").cast("long").alias("payload_bytes")]
+    return (landing.groupBy(*keys)
             .agg(F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"),
                  F.count(F.lit(1)).alias("copies"))
             .where(F.col("copies") > 1)
-            .select("first_seq", "last_seq", "copies",
-                    F.length("payload").cast("long").alias("payload_bytes")))
+            .select("first_seq", "last_seq", "copies", "payload_bytes"))
 
 
 def relay_to_topic_job(spark: SparkSession, base: str, transport: str = "parquet",

@@ -108,18 +108,33 @@ class DocumentStore:
             df = df.where(~key.isin(covered))
         return df.select(*DOCUMENT_COLUMNS, "event_date")
 
-    def writes(self) -> DataFrame:
-        """All live write rows, with their ``event_date``."""
+    def writes(self, days: tuple[datetime, datetime] | None = None) -> DataFrame:
+        """All live write rows, with their ``event_date``.
+
+        ``days`` limits the rows to UTC days from the first instant's day to
+        the second's, inclusive: a partition filter on partitioned files and
+        a pushed-down time filter on the flat history.
+        """
+        def on_days(df: DataFrame, partitioned: bool) -> DataFrame:
+            if days is None:
+                return df
+            lo, hi = (utc_date(F.lit(d).cast("timestamp")) for d in days)
+            if partitioned:
+                return df.where((F.col("event_date") >= lo) & (F.col("event_date") <= hi))
+            start = F.to_utc_timestamp(lo.cast("timestamp"), "UTC")
+            end = F.to_utc_timestamp(F.date_add(hi, 1).cast("timestamp"), "UTC")
+            return df.where((F.col("sensor_timestamp") >= start) & (F.col("sensor_timestamp") < end))
+
         manifest = self._manifest()
         parts = []
         if manifest is not None:
-            parts.append(self.spark.read.schema(GENERATION).parquet(manifest["generation"]))
+            parts.append(on_days(self.spark.read.schema(GENERATION).parquet(manifest["generation"]), True))
         elif self.history is not None:
-            hist = self.spark.read.schema(DOCUMENT).parquet(self.history)
+            hist = on_days(self.spark.read.schema(DOCUMENT).parquet(self.history), False)
             parts.append(hist.withColumn("event_date", utc_date(F.col("sensor_timestamp"))))
         batches = self._batches(list(manifest["covered"]) if manifest is not None else None)
         if batches is not None:
-            parts.append(batches)
+            parts.append(on_days(batches, True))
         if not parts:
             return self.spark.createDataFrame([], GENERATION)
         out = parts[0]
@@ -140,9 +155,7 @@ class DocumentStore:
         """
         lo = F.lit(start).cast("timestamp")
         hi = F.lit(end).cast("timestamp")
-        days = (F.col("event_date") >= utc_date(lo)) & (F.col("event_date") <= utc_date(hi))
-        writes = self.writes().where(days)
-        cur = resolve_current(writes, partition_cols=("event_date",))
+        cur = resolve_current(self.writes(days=(start, end)), partition_cols=("event_date",))
         return (cur.where(F.col("sensor_id").isin(list(sensor_ids))
                           & (F.col("sensor_timestamp") >= lo) & (F.col("sensor_timestamp") < hi))
                 .drop("event_date"))
