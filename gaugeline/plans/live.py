@@ -168,3 +168,17 @@ def sensor_name_conflicts(spark: SparkSession, base: str) -> DataFrame:
             .where(F.col("sensor_name") != F.col("registered_name"))
             .select("sensor_id", "registered_name", F.col("sensor_name").alias("reported_name"),
                     "readings", "first_seq"))
+
+
+def route_volume_daily(spark: SparkSession, base: str) -> DataFrame:
+    """Landed events per UTC day of arrival and outcome, for watching the router's split.
+
+    One row per day and outcome: a route ('topic', 'store'), 'unrouted' for a
+    usable reading of another id, or the error kind.  events counts the rows,
+    sensors the distinct usable ids among them.
+    """
+    (landing,) = tables(spark, base, "landing_event")
+    audit = decode.audit_rows(landing)
+    outcome = F.coalesce(F.col("error"), F.col("route"), F.lit("unrouted"))
+    return (audit.groupBy(utc_date(F.col("received_at")).alias("day"), outcome.alias("outcome"))
+            .agg(F.count(F.lit(1)).alias("events"), F.count_distinct("sensor_id").alias("sensors")))

@@ -89,3 +89,21 @@ def topic_event_time_rollup(spark: SparkSession, base: str) -> DataFrame:
         F.lit(None).cast("long").alias("seq"))
     DocumentStore(spark, f"{run}/store").write_batch(docs, 0, "rollup")
     return rollups
+
+
+def topic_partition_lag(spark: SparkSession, base: str) -> DataFrame:
+    """Per topic partition: records, offsets, usable records and how far append time trails event time.
+
+    lag_p50_ms and lag_max_ms measure append time minus event time of the
+    usable records in whole milliseconds; the median comes from a mergeable
+    quantile sketch, so a hot partition is summarised map-side.
+    """
+    records = decode.decode_topic_records(topic(spark, base))
+    lag = F.when(F.col("error").isNull(),
+                 F.floor((F.unix_micros("timestamp") - F.unix_micros("sensor_timestamp")) / 1000))
+    return (records.withColumn("_lag", lag).groupBy("topic", "partition")
+            .agg(F.count(F.lit(1)).alias("records"), F.min("offset").alias("first_offset"),
+                 F.max("offset").alias("last_offset"),
+                 F.count("_lag").alias("usable"),
+                 F.percentile_approx("_lag", 0.5, 10_000).cast("long").alias("lag_p50_ms"),
+                 F.max("_lag").cast("long").alias("lag_max_ms")))
