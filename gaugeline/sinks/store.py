@@ -94,7 +94,8 @@ class DocumentStore:
                 .withColumn("writer", F.lit(writer))
                 .withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
                 .withColumn("event_date", utc_date(F.col("sensor_timestamp")))
-                .select(*[f.name for f in STORED.fields]))
+                .select(*[f.name for f in STORED.fields])
+                .hint("rebalance", "event_date"))
         (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("event_date", "writer", "batch_id").parquet(self.batches_path))
 
@@ -201,7 +202,7 @@ class DocumentStore:
         generation = f"{self.root}/generations/g-{uuid.uuid4().hex[:12]}"
         (resolve_current(writes, partition_cols=("event_date",))
          .select(*DOCUMENT_COLUMNS, "event_date")
-         .repartitionByRange("event_date", "doc_id")
+         .hint("rebalance", "event_date")
          .write.partitionBy("event_date").parquet(generation))
         entry = self.spark.createDataFrame(
             [(generation, covered, datetime.now())], MANIFEST)

@@ -43,6 +43,7 @@ class WindowRollupTable:
         (readings.select("seq", "sensor_id", "sensor_name", "sensor_value", "sensor_timestamp")
          .withColumn("day", utc_date(F.col("sensor_timestamp")))
          .withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
+         .hint("rebalance", "day")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("day", "batch_id").parquet(self.readings_path))
 
