@@ -48,7 +48,7 @@ def daily_sensor_means(spark: SparkSession, base: str) -> DataFrame:
                     F.col("_l.sensor_timestamp").alias("last_timestamp")))
 
 
-def approx_value_quantiles(spark: SparkSession, base: str, accuracy: int = 10_000) -> DataFrame:
+def approx_value_quantiles(spark: SparkSession, base: str, accuracy: int = 1_000) -> DataFrame:
     """Median and 95th percentile per sensor and UTC day from a mergeable quantile sketch.
 
     The rank error is at most 1/``accuracy`` of the group size; each value

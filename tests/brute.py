@@ -109,3 +109,44 @@ def extras(payload: bytes):
         else:
             out[k] = json.dumps(v, separators=(",", ":"), ensure_ascii=False)
     return out
+
+
+def decode_topic_value(raw: bytes):
+    """(error, sensor_id, name, value, ts) for one topic record value."""
+    try:
+        obj = json.loads(raw.decode("utf-8"))
+    except (UnicodeDecodeError, ValueError):
+        return ("bad_json", None, None, None, None)
+    if not isinstance(obj, dict):
+        return ("bad_json", None, None, None, None)
+    sid = obj.get("sensor_id")
+    if not is_int(sid):
+        return ("bad_id", None, None, None, None)
+    v = finite_number(obj.get("sensor_value"))
+    if v is None:
+        return ("bad_value", None, None, None, None)
+    ts = parse_time(obj.get("sensor_timestamp"))
+    if ts is None:
+        return ("bad_time", None, None, None, None)
+    return (None, sid, obj.get("sensor_name"), v, ts)
+
+
+def iso_ms(ts):
+    return ts.strftime("%Y-%m-%dT%H:%M:%S.") + f"{ts.microsecond // 1000:03d}Z"
+
+
+def bucket(ts, seconds=20):
+    epoch = int(ts.timestamp())
+    return epoch - epoch % seconds
+
+
+def mean_rows(rows, key, order):
+    """Group rows of dicts by key(row): count, mean, last row by order(row)."""
+    groups = {}
+    for r in rows:
+        groups.setdefault(key(r), []).append(r)
+    out = {}
+    for k, rs in groups.items():
+        last = max(rs, key=order)
+        out[k] = (len(rs), sum(r["value"] for r in rs) / len(rs), last)
+    return out
