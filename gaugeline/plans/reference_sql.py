@@ -120,7 +120,59 @@ SELECT k.seq, k.device_id AS sensor_id, s.name AS sensor_name, k.value AS sensor
 FROM k LEFT JOIN sensor s ON s.id = k.device_id WHERE k.changed
 """
 
+_INGEST = _CANDIDATES + """, ingest AS (
+  SELECT doc_id, sensor_id, sensor_name, sensor_value, sensor_timestamp, seq
+  FROM d QUALIFY row_number() OVER (PARTITION BY doc_id ORDER BY seq DESC) = 1
+), cur AS (""" + CURRENT_DOCUMENTS + """)"""
+
+UPSERT_RAW_READINGS = _INGEST + """
+, batch AS (
+  SELECT doc_id, sensor_id, sensor_name, sensor_value, sensor_timestamp,
+         CAST(NULL AS TIMESTAMP) AS sensor_processing_timestamp, seq, 'raw' AS writer,
+         (SELECT max(batch_id) + 1 FROM store_doc) AS batch_id
+  FROM ingest
+)
+SELECT * FROM (SELECT * FROM cur UNION ALL SELECT * FROM batch)
+QUALIFY row_number() OVER (PARTITION BY doc_id ORDER BY batch_id DESC, seq DESC) = 1
+"""
+
+TABLE_POLL_JOB = _INGEST + """
+SELECT i.*, (SELECT max(batch_id) + 1 FROM store_doc) AS batch_id
+FROM ingest i LEFT JOIN cur c ON c.doc_id = i.doc_id
+WHERE c.doc_id IS NULL OR c.sensor_value IS DISTINCT FROM i.sensor_value
+   OR c.sensor_timestamp IS DISTINCT FROM i.sensor_timestamp
+"""
+
+POLL_UNTIL_CAUGHT_UP = _CANDIDATES + """
+SELECT doc_id, sensor_id, sensor_name, sensor_value, sensor_timestamp, seq,
+       CAST(ceil((SELECT count(*) FROM measurement) / 10000.0) AS BIGINT) AS polls
+FROM d QUALIFY row_number() OVER (PARTITION BY doc_id ORDER BY seq DESC) = 1
+"""
+
+INCREMENTAL_TABLE_POLL = f"""
+WITH mark AS (
+  SELECT id AS m FROM measurement ORDER BY id
+  LIMIT 1 OFFSET (SELECT CAST(ceil(count(*) / 2.0) AS BIGINT) - 1 FROM measurement)
+), c AS (
+  SELECT s.name AS sensor_name, m.sensor_id, m.value, m.id AS seq,
+         {parsed_time('m.timestamp')} AS sensor_timestamp
+  FROM measurement m JOIN sensor s ON s.id = m.sensor_id
+  WHERE m.sensor_id % 3 = 1 AND m.id > (SELECT m FROM mark)
+)
+SELECT sensor_name || '_' || strftime(sensor_timestamp, '%Y-%m-%dT%H:%M:%S.%g') || 'Z' AS doc_id,
+       CAST(sensor_id AS VARCHAR) AS sensor_id, sensor_name, CAST(value AS FLOAT) AS sensor_value,
+       sensor_timestamp, seq,
+       (SELECT max(id) FROM measurement WHERE id > (SELECT m FROM mark)) AS high_water_mark
+FROM c WHERE sensor_timestamp IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY doc_id ORDER BY seq DESC) = 1
+"""
+
 BY_QUERY = {
+    "upsert_raw_readings": UPSERT_RAW_READINGS,
+    "table_poll_job": TABLE_POLL_JOB,
+    "poll_until_caught_up": POLL_UNTIL_CAUGHT_UP,
+    "incremental_table_poll": INCREMENTAL_TABLE_POLL,
+    "compact_store": CURRENT_DOCUMENTS,
     "measurement_mean_per_sensor": MEASUREMENT_MEAN_PER_SENSOR,
     "sensor_measurements": SENSOR_MEASUREMENTS,
     "table_ingest_job": TABLE_INGEST_JOB,
