@@ -44,15 +44,19 @@ def envelopes(events: DataFrame) -> DataFrame:
     return events.select("seq", body.alias("value"))
 
 
-def device_change_relay_job(spark: SparkSession, base: str) -> DataFrame:
-    """Device samples to change envelopes: keep changes, add metadata, format time, wrap."""
+def device_change_relay_job(spark: SparkSession, base: str, landing: str | None = None) -> DataFrame:
+    """Device samples to change envelopes: keep changes, add metadata, format time, wrap.
+
+    Envelopes are written as JSON lines to ``landing`` (default: the run
+    folder), where the landing reader picks them up.
+    """
     run = start(spark, "device-relay")
     samples, sensors = tables(spark, base, "device_sample", "sensor")
     events = change_events(samples, sensors)
     staged = f"{run}/changes"
     events.write.parquet(staged)
     written = spark.read.schema(events.schema).parquet(staged)
-    envelopes(written).select("value").write.text(f"{run}/envelopes")
+    envelopes(written).select("value").write.mode("append").text(landing or f"{run}/envelopes")
     return written
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ..functions.times import parse_event_time, utc_date, utc_hour
 from ..operators import decode
 from ..operators.joins import join_sensor_measurements, parsed_measurements
-from .common import tables
+from .common import materialize, start, tables
 
 UNIFIED_COLUMNS = ["source", "seq", "sensor_id", "sensor_name", "sensor_value", "sensor_timestamp"]
 
@@ -78,11 +78,13 @@ def approx_active_sensors_hourly(spark: SparkSession, base: str) -> DataFrame:
 def approx_heavy_sensors(spark: SparkSession, base: str, share: float = 0.01) -> DataFrame:
     """Sensors that produce at least ``share`` of all readings: the hot keys.
 
-    Counts per sensor are combined map-side; the total is a scalar subquery.
+    Counts per sensor are combined map-side and written once; the total is
+    a scalar subquery over that small table, so the readings are decoded once.
     """
+    run = start(spark, "heavy-sensors")
     r = unified(spark, base).select("sensor_id")
-    total = r.select(F.count(F.lit(1))).scalar()
-    counts = r.groupBy("sensor_id").agg(F.count(F.lit(1)).alias("readings"))
+    counts = materialize(r.groupBy("sensor_id").agg(F.count(F.lit(1)).alias("readings")), f"{run}/counts")
+    total = counts.select(F.sum("readings")).scalar()
     return counts.where(F.col("readings") >= F.lit(share) * total)
 
 

@@ -27,10 +27,23 @@ def topic_records(readings: DataFrame, key: str | Column = "message", topic: str
                            *[c for c in ("seq",) if c in readings.columns])
 
 
-def publish(records: DataFrame, location: str, transport: str = "parquet") -> None:
+def as_record_rows(records: DataFrame, partitions: int = 1, offset: str = "seq") -> DataFrame:
+    """Records in Kafka's row shape for the Parquet transport.
+
+    A keyed record goes to the partition of its key's hash, as the broker's
+    keyed partitioner does; ``offset`` names an increasing arrival column that
+    stands in for the offset, and the append time is the write time.
+    """
+    partition = F.when(F.col("key").isNull(), F.lit(0)).otherwise(
+        F.pmod(F.xxhash64("key"), F.lit(partitions))).cast("int")
+    return records.select("topic", partition.alias("partition"), F.col(offset).cast("long").alias("offset"),
+                          F.current_timestamp().alias("timestamp"), "key", "value")
+
+
+def publish(records: DataFrame, location: str, transport: str = "parquet", partitions: int = 1) -> None:
     """Write topic records; ``location`` is a bootstrap server list or a folder."""
     if transport == "kafka":
         (records.select("topic", "key", "value").write.format("kafka")
          .option("kafka.bootstrap.servers", location).save())
     else:
-        records.write.mode("append").parquet(location)
+        as_record_rows(records, partitions).write.mode("append").parquet(location)

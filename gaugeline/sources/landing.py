@@ -8,16 +8,18 @@ from pyspark.sql import functions as F
 
 def read_landed_files(spark: SparkSession, path: str, streaming: bool = False,
                       files_per_batch: int = 1000) -> DataFrame:
-    """Read landed ``.jsonl`` files as ``file_name`` and ``payload`` rows.
+    """Read landed ``.jsonl`` files as rows of the landing_event shape.
 
     Each line is one envelope; its bytes become ``payload`` so that the
-    decoder, not the reader, judges the encoding.  Where the relay lands
-    files instead of filling the landing table, add ``seq`` and
-    ``received_at`` from the file's own ordering before decoding.
+    decoder, not the reader, judges the encoding.  ``received_at`` is the
+    file's modification time and ``seq`` a unique, increasing arrival id
+    within each file split.
     """
     if streaming:
         lines = spark.readStream.option("maxFilesPerTrigger", files_per_batch).text(path)
     else:
         lines = spark.read.text(path)
-    return lines.select(F.col("_metadata.file_path").alias("file_name"),
+    return lines.select(F.monotonically_increasing_id().alias("seq"),
+                        F.col("_metadata.file_modification_time").alias("received_at"),
+                        F.col("_metadata.file_path").alias("file_name"),
                         F.encode(F.col("value"), "UTF-8").alias("payload"))
