@@ -15,16 +15,24 @@ MICROS_PER_DAY = 86_400_000_000
 MICROS_PER_HOUR = 3_600_000_000
 
 
-def parse_event_time(text: Column) -> Column:
+def parse_event_time(text: Column, source_zone: str = "UTC") -> Column:
     """Parse ISO 8601 text to an instant truncated to milliseconds, else null.
 
-    Text without an offset is UTC wall clock.  The regular expression rejects
-    clock times without a date and other partial forms that a lenient cast
-    would accept; ``try_cast`` then rejects impossible dates.
+    Text without an offset is wall clock in ``source_zone`` (UTC unless the
+    producer writes local time); text with Z or an offset is read as such.
+    The regular expression rejects clock times without a date and other
+    partial forms that a lenient cast would accept; ``try_cast`` then
+    rejects impossible dates.  In a repeated daylight-saving hour the
+    earlier instant is taken.
     """
     has_offset = (F.substring(text, -1, 1) == "Z") | F.substring(text, -6, 1).isin("+", "-")
-    with_zone = F.when(has_offset, text).otherwise(F.concat(text, F.lit("Z")))
-    parsed = F.when(text.rlike(ISO_DATETIME), with_zone.try_cast("timestamp"))
+    if source_zone == "UTC":
+        with_zone = F.when(has_offset, text).otherwise(F.concat(text, F.lit("Z")))
+        instant = with_zone.try_cast("timestamp")
+    else:
+        local = F.to_utc_timestamp(text.try_cast("timestamp_ntz").cast("timestamp"), source_zone)
+        instant = F.when(has_offset, text.try_cast("timestamp")).otherwise(local)
+    parsed = F.when(text.rlike(ISO_DATETIME), instant)
     return F.date_trunc("millisecond", parsed)
 
 

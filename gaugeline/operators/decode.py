@@ -167,3 +167,8 @@ def decode_topic_records(records: DataFrame) -> DataFrame:
 def usable_topic_records(records: DataFrame) -> DataFrame:
     """Decoded topic records without error."""
     return decode_topic_records(records).where(F.col("error").isNull()).drop("error")
+
+
+def drop_transport_fields(df: DataFrame, fields: list[str]) -> DataFrame:
+    """Remove transport fields from flat envelopes; absent names are ignored, all others survive."""
+    return df.drop(*fields)
