@@ -28,3 +28,6 @@ POLL_BATCH_ROWS = 10_000
 # Span of seq numbers that one task of the change detector handles per device,
 # so that a hot device is split across tasks.
 CHANGE_SEQ_SPAN = 1 << 20
+
+# Landed or topic files one streaming micro-batch takes at most.
+FILES_PER_BATCH = 1000

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from .. import schemas
+from ..settings import FILES_PER_BATCH
 
 
 def table_path(base: str, name: str) -> str:
@@ -16,7 +17,7 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(base, name))
 
 
-def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int = 1) -> DataFrame:
+def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Read a folder of Parquet files of table ``name`` as a stream, oldest file first."""
     return (spark.readStream.schema(schemas.TABLES[name])
             .option("maxFilesPerTrigger", files_per_batch)

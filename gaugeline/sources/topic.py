@@ -11,11 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from .. import schemas
+from ..settings import FILES_PER_BATCH
 
 
 def read_topic(spark: SparkSession, location: str, topic: str = "sensors",
                transport: str = "parquet", streaming: bool = False,
-               starting_offsets: str = "earliest", files_per_batch: int = 1) -> DataFrame:
+               starting_offsets: str = "earliest", files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Read topic records from the earliest (or latest) available offset."""
     if transport == "kafka":
         reader = spark.readStream if streaming else spark.read

@@ -22,7 +22,7 @@ from ..operators.documents import latest_per_key
 from ..operators.rollup import window_rollup
 from ..operators.routing import topic_routed
 from ..session import path_exists
-from ..settings import BACKFILL_PROCESSING_TIME, ROLLUP_WIDTH
+from ..settings import BACKFILL_PROCESSING_TIME, FILES_PER_BATCH, ROLLUP_WIDTH
 from .common import each_batch, run, source
 
 READING = "seq long, sensor_id long, sensor_name string, sensor_value double, sensor_timestamp timestamp"
@@ -78,7 +78,7 @@ def backfill(spark: SparkSession, landing: DataFrame, table: WindowRollupTable,
 
 
 def continue_as_stream(spark: SparkSession, landing_dir: str, table: WindowRollupTable, checkpoint: str,
-                       first_batch_id: int = 1, files_per_batch: int = 1) -> None:
+                       first_batch_id: int = 1, files_per_batch: int = FILES_PER_BATCH) -> None:
     """Roll up further landed events as a stream, each micro-batch after the backfill."""
     events = source(spark, landing_dir, "landing_event", files_per_batch)
     readings = topic_routed(decode.canonical_readings(events))

@@ -7,15 +7,15 @@ gathered and sorted first; samples at or below the stored seq are ignored.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import sys
+from collections.abc import Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from ..settings import FILES_PER_BATCH
 from .common import run, source
 
 # Ship this module's state function by value, so executors need not install the package.
@@ -54,7 +54,7 @@ def _changes(key, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator
 
 
 def change_detection_stream(spark: SparkSession, samples_dir: str, changes_path: str, checkpoint: str,
-                            files_per_batch: int = 1) -> None:
+                            files_per_batch: int = FILES_PER_BATCH) -> None:
     """Append every value change of every device to ``changes_path``."""
     samples = source(spark, samples_dir, "device_sample", files_per_batch)
     changes = samples.groupBy("device_id").applyInPandasWithState(

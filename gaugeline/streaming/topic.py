@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ..operators import decode
 from ..operators.documents import latest_per_key
 from ..operators.rollup import batch_mean, processing_time, window_rollup
-from ..settings import ROLLUP_WIDTH, STREAM_WATERMARK
+from ..settings import FILES_PER_BATCH, ROLLUP_WIDTH, STREAM_WATERMARK
 from ..sinks.store import DocumentStore
 from ..sources.topic import read_topic
 from .common import each_batch, run, write_batch_partition
@@ -30,7 +30,7 @@ def _store_docs(df: DataFrame) -> DataFrame:
 
 def topic_event_time_stream(spark: SparkSession, topic_dir: str, windows_path: str, store_root: str,
                             checkpoint: str, watermark: str = STREAM_WATERMARK,
-                            width: str = ROLLUP_WIDTH, files_per_batch: int = 1) -> None:
+                            width: str = ROLLUP_WIDTH, files_per_batch: int = FILES_PER_BATCH) -> None:
     """Per-sensor event-time window means of the topic, appending closed windows to the store."""
     records = read_topic(spark, topic_dir, streaming=True, files_per_batch=files_per_batch)
     usable = decode.usable_topic_records(records).withWatermark("sensor_timestamp", watermark)
@@ -47,7 +47,7 @@ def topic_event_time_stream(spark: SparkSession, topic_dir: str, windows_path: s
 
 def topic_microbatch_stream(spark: SparkSession, topic_dir: str, batches_path: str, store_root: str,
                             checkpoint: str, available_now: bool = True, trigger: str = "20 seconds",
-                            files_per_batch: int = 1, now: datetime | None = None):
+                            files_per_batch: int = FILES_PER_BATCH, now: datetime | None = None):
     """One mean document per sensor for whatever arrived in each processing-time trigger.
 
     No state crosses micro-batches, as in the original consumer; the mean

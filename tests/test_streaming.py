@@ -30,7 +30,7 @@ def test_late_data_with_restarts(spark):
             seq += 1
         spark.createDataFrame(rows, LANDING).coalesce(1).write.mode("append").parquet(f"{run}/in")
         live_rollup_stream(spark, f"{run}/in", f"{run}/windows", f"{run}/store", f"{run}/ck",
-                           watermark="10 seconds")
+                           watermark="10 seconds", files_per_batch=1)
         got = {r["window_start"].strftime("%H:%M:%S"): r["sensor_value"]
                for r in read_windows(spark, f"{run}/windows").collect()}
         emitted.append(got)
@@ -45,6 +45,6 @@ def test_change_state_crosses_batches(spark):
     schema = "device_id long, value double, source_timestamp timestamp, seq long"
     for batch in ([(1, 5.0, t, 1), (1, 5.0, t, 2), (1, 7.0, t, 3)], [(1, 7.0, t, 4), (1, 5.0, t, 5)]):
         spark.createDataFrame(batch, schema).coalesce(1).write.mode("append").parquet(f"{run}/in")
-        change_detection_stream(spark, f"{run}/in", f"{run}/out", f"{run}/ck")
+        change_detection_stream(spark, f"{run}/in", f"{run}/out", f"{run}/ck", files_per_batch=1)
     kept = sorted((r["seq"], r["value"]) for r in spark.read.parquet(f"{run}/out").collect())
     assert kept == [(1, 5.0), (3, 7.0), (5, 5.0)]
