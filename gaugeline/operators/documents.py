@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from ..functions.floats import float32_overflow, to_float32
 from ..functions.ids import raw_doc_id
 from ..functions.times import iso_millis
-from ..schemas import DOCUMENT_COLUMNS
 
 RAW_COLUMNS = ["doc_id", "sensor_id", "sensor_name", "sensor_value", "sensor_timestamp", "seq"]
 
@@ -66,17 +65,6 @@ def conform(readings: DataFrame) -> DataFrame:
     )
 
 
-def as_store_writes(docs: DataFrame, writer: str, batch_id, processing_ts=None) -> DataFrame:
-    """Shape documents as store writes with all store columns."""
-    out = docs
-    if "sensor_processing_timestamp" not in docs.columns:
-        out = out.withColumn("sensor_processing_timestamp",
-                             processing_ts if processing_ts is not None else F.lit(None).cast("timestamp"))
-    return (out.withColumn("writer", F.lit(writer))
-            .withColumn("batch_id", F.lit(batch_id).cast("long") if not hasattr(batch_id, "_jc") else batch_id)
-            .select(*DOCUMENT_COLUMNS))
-
-
 def encode_documents(docs: DataFrame) -> DataFrame:
     """Each document as ``(doc_id, JSON body)`` for loading into an external index.
 

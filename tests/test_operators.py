@@ -75,3 +75,15 @@ def test_raw_id_and_narrowing(spark):
     c = conform(df).first()
     assert c["sensor_id"] == "1" and not c["value_overflow"]
     assert conform(df).select(F.col("sensor_value").cast("double")).first()[0] == 0.10000000149011612
+
+
+def test_lower_median_is_exact(spark):
+    import random
+
+    from gaugeline.plans.marks import lower_median
+
+    rnd = random.Random(7)
+    for n in (1, 2, 3, 10, 1001, 5000):
+        values = [rnd.randrange(10**9) for _ in range(n)]
+        df = spark.createDataFrame([(v,) for v in values] + [(None,)], "id long")
+        assert lower_median(df, "id", accuracy=100) == sorted(values)[(n + 1) // 2 - 1]
