@@ -42,5 +42,5 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     Used where one expensive result (such as the JSON decode) feeds several
     outputs, so the work is done once and a lost executor does not redo it.
     """
-    df.write.mode("overwrite").parquet(path)
+    df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -1,10 +1,11 @@
 """A keyed document store on Parquet that is safe to replay into.
 
-Every write is a row.  A batch of documents is written under
-``batches/event_date=D/writer=W/batch_id=B``; writing the same writer and
-batch again replaces exactly its own partitions (dynamic partition
-overwrite), so a replayed batch changes nothing.  Readers resolve each
-doc_id to its write with the greatest batch_id, then the greatest seq.
+Every write is a row, and files are only ever added.  A batch of
+documents is appended under ``batches/event_date=D/writer=W/batch_id=B``;
+writing the same batch again adds exact copies of its rows, and readers
+resolve each doc_id to its write with the greatest batch_id, then the
+greatest seq, where copies are interchangeable, so a replayed batch
+changes nothing.
 
 A document id embeds its time, so all writes of one id fall on one UTC day:
 the window that resolves ids is keyed by ``event_date`` too, and a filter on
@@ -68,7 +69,7 @@ class DocumentStore:
         """Tie this store to one stream checkpoint, refusing any other.
 
         Streams write their epoch number as batch id; a new checkpoint would
-        restart at 0 and overwrite older batches.
+        restart at 0 and its batches would lose to older ones.
         """
         marker = f"{self.root}/_writer"
         if path_exists(self.spark, marker):
@@ -81,7 +82,7 @@ class DocumentStore:
 
     def write_batch(self, docs: DataFrame, batch_id: int, writer: str,
                     processing_ts=None) -> None:
-        """Write one batch of documents; rewriting the same batch is idempotent.
+        """Append one batch of documents; writing the same batch again changes no current document.
 
         Documents without an id are not stored.
         """
@@ -96,8 +97,7 @@ class DocumentStore:
                 .withColumn("event_date", utc_date(F.col("sensor_timestamp")))
                 .select(*[f.name for f in STORED.fields])
                 .hint("rebalance", "event_date"))
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("event_date", "writer", "batch_id").parquet(self.batches_path))
+        rows.write.mode("append").partitionBy("event_date", "writer", "batch_id").parquet(self.batches_path)
 
     # -- reading ------------------------------------------------------------
     def _batches(self, covered: list[str] | None) -> DataFrame | None:

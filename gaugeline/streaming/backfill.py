@@ -1,7 +1,8 @@
 """Live rollups that continue a batch backfill as a stream.
 
 The backfill and each micro-batch append their usable readings to a
-readings table partitioned by day.  A micro-batch then recomputes only the
+readings table partitioned by day (a replayed batch appends copies, which
+reads drop).  A micro-batch then recomputes only the
 windows its readings touch, over all readings of those windows so far, and
 writes them as a new batch of a window table keyed by (sensor_id,
 window_start).  A window that straddles the switch from batch to stream
@@ -23,7 +24,7 @@ from ..operators.rollup import window_rollup
 from ..operators.routing import topic_routed
 from ..session import path_exists
 from ..settings import BACKFILL_PROCESSING_TIME, FILES_PER_BATCH, ROLLUP_WIDTH
-from .common import each_batch, run, source
+from .common import drop_replays, each_batch, run, source, write_batch_partition
 
 READING = "seq long, sensor_id long, sensor_name string, sensor_value double, sensor_timestamp timestamp"
 
@@ -44,11 +45,11 @@ class WindowRollupTable:
          .withColumn("day", utc_date(F.col("sensor_timestamp")))
          .withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
          .hint("rebalance", "day")
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("day", "batch_id").parquet(self.readings_path))
+         .write.mode("append").partitionBy("day", "batch_id").parquet(self.readings_path))
 
     def _all_readings(self) -> DataFrame:
-        return self.spark.read.schema(f"{READING}, day date, batch_id long").parquet(self.readings_path)
+        readings = self.spark.read.schema(f"{READING}, day date, batch_id long").parquet(self.readings_path)
+        return drop_replays(readings, ["seq"])
 
     def apply(self, readings: DataFrame, batch_id: int) -> None:
         """Add readings as batch ``batch_id`` and recompute the windows they touch."""
@@ -61,14 +62,12 @@ class WindowRollupTable:
         affected = (history.withColumn("_w", F.window("sensor_timestamp", self.width))
                     .join(touched.drop("day"), ["sensor_id", "_w"], "left_semi").drop("_w"))
         rolled = window_rollup(affected, order="seq", width=self.width, now=self.now, keep_seq=True)
-        (rolled.withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(self.windows_path))
+        write_batch_partition(rolled, self.windows_path, batch_id)
 
     def current(self) -> DataFrame:
         if not path_exists(self.spark, self.windows_path):
             return self.spark.createDataFrame([], "sensor_id long")
-        windows = self.spark.read.parquet(self.windows_path)
+        windows = drop_replays(self.spark.read.parquet(self.windows_path), ["sensor_id", "window_start"])
         return latest_per_key(windows, ["sensor_id", "window_start"], ["batch_id"]).drop("batch_id", "seq")
 
 

@@ -24,7 +24,7 @@ def test_replay_in_any_order_gives_last_write(spark):
         store.write_batch(df, batch, "raw")
     cur = {r["doc_id"]: r["sensor_value"] for r in store.current().collect()}
     assert cur == {"a": 9.0, "b": 2.0}
-    assert store.writes().count() == 4
+    assert store.writes().distinct().count() == 4
 
 
 def test_compaction_keeps_current_state(spark, sf001):
