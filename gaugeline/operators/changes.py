@@ -2,35 +2,25 @@
 
 Per device in seq order, the first sample and every sample whose value
 differs from its predecessor's are changes; two nulls are equal and a null
-differs from a number.  The predecessor is found without putting a whole
-device in one task: seq numbers are cut into spans, each (device, span) is
-ordered on its own, and the first sample of a span takes the last value of
-the device's nearest earlier span from a small per-span summary.
+differs from a number.  The predecessor comes from ``with_previous``, which
+never puts a whole device in one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..settings import CHANGE_SEQ_SPAN
+from .sequence import with_previous
 
 
 def flag_changes(samples: DataFrame, key: str = "device_id", order: str = "seq",
                  value: str = "value", span: int = CHANGE_SEQ_SPAN) -> DataFrame:
     """``samples`` with a boolean ``changed`` column."""
-    df = samples.withColumn("_span", F.floor(F.col(order) / F.lit(span)))
-    # Last value of every (device, span), then of the device's previous span.
-    spans = df.groupBy(key, "_span").agg(F.max_by(F.struct(F.col(value).alias("v")), order).alias("_last"))
-    by_span = Window.partitionBy(key).orderBy("_span")
-    spans = spans.select(key, "_span",
-                         F.lag("_last").over(by_span).alias("_before"))
-    in_span = Window.partitionBy(key, "_span").orderBy(order)
-    flagged = (df.join(spans, [key, "_span"], "left")
-               .withColumn("_prev", F.lag(F.struct(F.col(value).alias("v"))).over(in_span))
-               .withColumn("_prev", F.coalesce(F.col("_prev"), F.col("_before"))))
-    changed = F.col("_prev").isNull() | ~F.col(value).eqNullSafe(F.col("_prev.v"))
-    return flagged.withColumn("changed", changed).drop("_span", "_before", "_prev")
+    flagged = with_previous(samples, key, order, [value], span)
+    changed = F.col("_prev").isNull() | ~F.col(value).eqNullSafe(F.col(f"_prev.{value}"))
+    return flagged.withColumn("changed", changed).drop("_prev")
 
 
 def keep_changes(samples: DataFrame, key: str = "device_id", order: str = "seq",

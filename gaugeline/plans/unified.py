@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions.times import parse_event_time, utc_date, utc_hour
 from ..operators import decode
+from ..operators.sequence import with_previous
 from ..operators.joins import join_sensor_measurements, parsed_measurements
 from .common import materialize, start, tables
 
@@ -111,3 +112,24 @@ def silent_sensors(spark: SparkSession, base: str) -> DataFrame:
              .select(F.col("sensor_id").alias("id")))
     heard = live.unionByName(table).distinct()
     return sensors.join(heard, "id", "left_anti").select("id", "name")
+
+
+def sensor_silences(spark: SparkSession, base: str, threshold_seconds: int = 600,
+                    span_seconds: int = 86_400) -> DataFrame:
+    """Stretches longer than ``threshold_seconds`` between consecutive readings of a sensor.
+
+    Over unified readings of both paths, ordered by event time.  One row per
+    silence: the reading before it (silent_from), the reading that ends it
+    (silent_until) and the gap in whole seconds.  The predecessor of each
+    reading is found per (sensor, day span), so a hot sensor is split
+    across tasks.
+    """
+    r = unified(spark, base).select("sensor_id", "sensor_timestamp",
+                                    F.unix_micros("sensor_timestamp").alias("_t"))
+    span = span_seconds * 1_000_000
+    prev = with_previous(r, "sensor_id", "_t", ["sensor_timestamp", "_t"], span)
+    gap = (F.col("_t") - F.col("_prev._t")) / 1_000_000
+    return (prev.where(F.col("_prev").isNotNull() & (gap > threshold_seconds))
+            .select("sensor_id", F.col("_prev.sensor_timestamp").alias("silent_from"),
+                    F.col("sensor_timestamp").alias("silent_until"),
+                    F.floor(gap).cast("long").alias("gap_seconds")))

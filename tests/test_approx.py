@@ -47,3 +47,20 @@ def test_heavy_sensors(spark, sf001, readings):
     got = {r["sensor_id"]: r["readings"] for r in unified.approx_heavy_sensors(spark, sf001).collect()}
     assert {s for s, c in counts.items() if c >= 0.01 * n} <= set(got)
     assert all(counts[s] >= 0.009 * n and abs(c - counts[s]) <= 0.001 * n for s, c in got.items())
+
+
+@pytest.mark.parametrize("span", [86_400, 60])
+def test_sensor_silences(spark, sf001, readings, span):
+    by_sensor = collections.defaultdict(list)
+    for sid, ts, _ in readings:
+        by_sensor[sid].append(ts)
+    expected = []
+    for sid, times in by_sensor.items():
+        times.sort()
+        for a, b in zip(times, times[1:]):
+            gap = (b - a).total_seconds()
+            if gap > 600:
+                expected.append((sid, a, b, math.floor(gap)))
+    got = [(r["sensor_id"], r["silent_from"], r["silent_until"], r["gap_seconds"])
+           for r in unified.sensor_silences(spark, sf001, span_seconds=span).collect()]
+    assert sorted(got) == sorted(expected)

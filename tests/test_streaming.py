@@ -48,3 +48,22 @@ def test_change_state_crosses_batches(spark):
         change_detection_stream(spark, f"{run}/in", f"{run}/out", f"{run}/ck", files_per_batch=1)
     kept = sorted((r["seq"], r["value"]) for r in spark.read.parquet(f"{run}/out").collect())
     assert kept == [(1, 5.0), (3, 7.0), (5, 5.0)]
+
+
+def test_replayed_epoch_changes_nothing(spark):
+    from gaugeline.sinks.store import DocumentStore
+    from gaugeline.streaming.live import rollup_sink
+
+    run = run_dir(spark, "test-replay-epoch")
+    t = datetime(2020, 5, 20, 10, tzinfo=timezone.utc)
+    rows = spark.createDataFrame(
+        [(3, t, t, 2, 15.0, "S", t, "S2020-05-20T10:00:00.000Z", t, 5)],
+        "sensor_id long, window_start timestamp, window_end timestamp, sample_count long, "
+        "sensor_value double, sensor_name string, sensor_timestamp timestamp, doc_id string, "
+        "sensor_processing_timestamp timestamp, seq long")
+    store = DocumentStore(spark, f"{run}/store")
+    sink = rollup_sink(store, f"{run}/windows")
+    sink(rows, 0)
+    first = (read_windows(spark, f"{run}/windows").collect(), store.current().collect())
+    sink(rows, 0)
+    assert (read_windows(spark, f"{run}/windows").collect(), store.current().collect()) == first
