@@ -36,13 +36,13 @@ def _changes(key, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator
         return
     pdf = pdf.sort_values("seq", kind="stable").reset_index(drop=True)
     values = pdf["value"]
+    cur_null = values.isna()
     prev = values.shift(1)
-    prev_null = values.isna().shift(1)
+    prev_null = cur_null.shift(1, fill_value=True)
     if last_seq is not None:
         prev.iloc[0] = last_value
         prev_null.iloc[0] = bool(last_is_null)
-    cur_null = values.isna()
-    same = (cur_null & prev_null.fillna(False).astype(bool)) | (~cur_null & ~prev_null.fillna(True).astype(bool) & (values == prev))
+    same = (cur_null & prev_null) | (~cur_null & ~prev_null & (values == prev))
     first = pd.Series(False, index=pdf.index)
     if last_seq is None:
         first.iloc[0] = True
