@@ -38,6 +38,7 @@ STORED = T.StructType([*[f for f in DOCUMENT.fields if f.name not in ("writer",
                        T.StructField("batch_id", T.LongType())])
 GENERATION = T.StructType([*DOCUMENT.fields, T.StructField("event_date", T.DateType())])
 MANIFEST = "generation string, covered array<string>, created timestamp"
+BATCH_LOG = "writer string, batch_id long, written timestamp"
 
 
 class DocumentStore:
@@ -55,6 +56,19 @@ class DocumentStore:
     def manifest_path(self) -> str:
         return f"{self.root}/_manifest"
 
+    @property
+    def batch_log_path(self) -> str:
+        return f"{self.root}/_batches"
+
+    def _log_batch(self, writer: str, batch_id: int) -> None:
+        (self.spark.createDataFrame([(writer, int(batch_id), datetime.now())], BATCH_LOG)
+         .coalesce(1).write.mode("append").json(self.batch_log_path))
+
+    def _batch_log(self) -> DataFrame | None:
+        if not self._exists(self.batch_log_path):
+            return None
+        return self.spark.read.schema(BATCH_LOG).json(self.batch_log_path)
+
     def _exists(self, path: str) -> bool:
         return path_exists(self.spark, path)
 
@@ -97,7 +111,9 @@ class DocumentStore:
                 .withColumn("event_date", utc_date(F.col("sensor_timestamp")))
                 .select(*[f.name for f in STORED.fields])
                 .hint("rebalance", "event_date"))
+        self.max_batch_id()
         rows.write.mode("append").partitionBy("event_date", "writer", "batch_id").parquet(self.batches_path)
+        self._log_batch(writer, batch_id)
 
     # -- reading ------------------------------------------------------------
     def _batches(self, covered: list[str] | None) -> DataFrame | None:
@@ -162,8 +178,21 @@ class DocumentStore:
                 .drop("event_date"))
 
     def max_batch_id(self) -> int:
-        """Greatest batch id written so far, -1 for an empty store."""
-        row = self.writes().agg(F.max("batch_id").alias("m")).first()
+        """Greatest batch id written so far, -1 for an empty store.
+
+        Read from the batch log; the history's greatest id is scanned once,
+        from its batch_id column alone, and then logged.
+        """
+        log = self._batch_log()
+        if log is None:
+            top = -1
+            if self.history is not None:
+                row = (self.spark.read.schema(DOCUMENT).parquet(self.history)
+                       .agg(F.max("batch_id").alias("m")).first())
+                top = -1 if row["m"] is None else int(row["m"])
+            self._log_batch("history", top)
+            return top
+        row = log.agg(F.max("batch_id").alias("m")).first()
         return -1 if row["m"] is None else int(row["m"])
 
     def next_batch_id(self) -> int:
@@ -173,16 +202,20 @@ class DocumentStore:
     def compact(self) -> str:
         """Rewrite the live files as one row per doc_id, partitioned by day.
 
-        Batches are listed first and only those are folded in, so a batch
-        written while compaction runs stays live and is read after it.
+        Batches are taken from the batch log first and only those are folded
+        in, so a batch written while compaction runs stays live and is read
+        after it.
         """
         manifest = self._manifest()
         already = list(manifest["covered"]) if manifest is not None else []
         batches = self._batches(already)
         covered = list(already)
-        if batches is not None:
-            covered += [f"{r['writer']}/{r['batch_id']}" for r in
-                        batches.select("writer", "batch_id").distinct().collect()]
+        log = self._batch_log()
+        if batches is not None and log is not None:
+            logged = (log.where(F.col("writer") != "history")
+                      .select(F.concat_ws("/", "writer", F.col("batch_id").cast("string")).alias("k"))
+                      .distinct())
+            covered += [r["k"] for r in logged.collect() if r["k"] not in already]
         base = None
         if manifest is not None:
             base = self.spark.read.schema(GENERATION).parquet(manifest["generation"])
