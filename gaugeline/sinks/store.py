@@ -20,15 +20,16 @@ covered stop being read, and batches written meanwhile stay live.
 
 from __future__ import annotations
 
+import json
 import uuid
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.times import utc_date
-from ..session import path_exists
+from ..session import path_exists, write_small_file
 from ..operators.documents import resolve_current
 from ..schemas import DOCUMENT, DOCUMENT_COLUMNS
 
@@ -61,8 +62,9 @@ class DocumentStore:
         return f"{self.root}/_batches"
 
     def _log_batch(self, writer: str, batch_id: int) -> None:
-        (self.spark.createDataFrame([(writer, int(batch_id), datetime.now())], BATCH_LOG)
-         .coalesce(1).write.mode("append").json(self.batch_log_path))
+        line = json.dumps({"writer": writer, "batch_id": int(batch_id),
+                           "written": datetime.now(timezone.utc).isoformat()})
+        write_small_file(self.spark, self.batch_log_path, f"{uuid.uuid4().hex}.json", line + "\n")
 
     def _batch_log(self) -> DataFrame | None:
         if not self._exists(self.batch_log_path):
@@ -111,7 +113,8 @@ class DocumentStore:
                 .withColumn("event_date", utc_date(F.col("sensor_timestamp")))
                 .select(*[f.name for f in STORED.fields])
                 .hint("rebalance", "event_date"))
-        self.max_batch_id()
+        if self.history is not None and self._batch_log() is None:
+            self.max_batch_id()
         rows.write.mode("append").partitionBy("event_date", "writer", "batch_id").parquet(self.batches_path)
         self._log_batch(writer, batch_id)
 
@@ -185,6 +188,8 @@ class DocumentStore:
         """
         log = self._batch_log()
         if log is None:
+            if self.history is None:
+                return -1
             top = -1
             if self.history is not None:
                 row = (self.spark.read.schema(DOCUMENT).parquet(self.history)
