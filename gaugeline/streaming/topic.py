@@ -30,9 +30,13 @@ def _store_docs(df: DataFrame) -> DataFrame:
 
 def topic_event_time_stream(spark: SparkSession, topic_dir: str, windows_path: str, store_root: str,
                             checkpoint: str, watermark: str = STREAM_WATERMARK,
-                            width: str = ROLLUP_WIDTH, files_per_batch: int = FILES_PER_BATCH) -> None:
-    """Per-sensor event-time window means of the topic, appending closed windows to the store."""
-    records = read_topic(spark, topic_dir, streaming=True, files_per_batch=files_per_batch)
+                            width: str = ROLLUP_WIDTH, files_per_batch: int = FILES_PER_BATCH,
+                            transport: str = "parquet") -> None:
+    """Per-sensor event-time window means of the topic, appending closed windows to the store.
+
+    ``topic_dir`` is a folder for the Parquet transport or a broker list for Kafka.
+    """
+    records = read_topic(spark, topic_dir, transport=transport, streaming=True, files_per_batch=files_per_batch)
     usable = decode.usable_topic_records(records).withWatermark("sensor_timestamp", watermark)
     rollups = window_rollup(usable, order=topic_order(), width=width, now=None)
     store = DocumentStore(spark, store_root)
@@ -47,13 +51,14 @@ def topic_event_time_stream(spark: SparkSession, topic_dir: str, windows_path: s
 
 def topic_microbatch_stream(spark: SparkSession, topic_dir: str, batches_path: str, store_root: str,
                             checkpoint: str, available_now: bool = True, trigger: str = "20 seconds",
-                            files_per_batch: int = FILES_PER_BATCH, now: datetime | None = None):
+                            files_per_batch: int = FILES_PER_BATCH, now: datetime | None = None,
+                            transport: str = "parquet"):
     """One mean document per sensor for whatever arrived in each processing-time trigger.
 
     No state crosses micro-batches, as in the original consumer; the mean
     is keyed by sensor and the last record is the greatest topic order.
     """
-    records = read_topic(spark, topic_dir, streaming=True, files_per_batch=files_per_batch)
+    records = read_topic(spark, topic_dir, transport=transport, streaming=True, files_per_batch=files_per_batch)
     usable = decode.usable_topic_records(records)
     store = DocumentStore(spark, store_root)
     store.bind_checkpoint(checkpoint)
