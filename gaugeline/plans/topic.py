@@ -40,7 +40,7 @@ def global_topic_mean(spark: SparkSession, base: str) -> DataFrame:
 
 def legacy_microbatch_rollup(spark: SparkSession, base: str,
                              seconds: int = ROLLUP_WIDTH_SECONDS) -> DataFrame:
-    """The original consumer: one unkeyed record per arrival batch, a lone value halved."""
+    """The legacy consumer: one unkeyed record per arrival batch, a lone value halved."""
     usable = decode.usable_topic_records(topic(spark, base))
     batched = usable.withColumn("batch_start", interval_start(F.col("timestamp"), seconds))
     out = batch_mean(batched, keys=["batch_start"], order=topic_order(), halve_singletons=True)

@@ -55,7 +55,7 @@ def topic_microbatch_stream(spark: SparkSession, topic_dir: str, batches_path: s
                             transport: str = "parquet"):
     """One mean document per sensor for whatever arrived in each processing-time trigger.
 
-    No state crosses micro-batches, as in the original consumer; the mean
+    No state crosses micro-batches, as in the legacy consumer; the mean
     is keyed by sensor and the last record is the greatest topic order.
     """
     records = read_topic(spark, topic_dir, transport=transport, streaming=True, files_per_batch=files_per_batch)
