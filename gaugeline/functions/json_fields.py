@@ -2,7 +2,8 @@
 
 A JSON integer parses to a BIGINT variant, a number with a fraction or an
 exponent to DECIMAL or DOUBLE, and a quoted number stays a STRING, so the
-JSON type of a field is checked exactly without a second parse.
+JSON type of a field is checked exactly without a second parse (see
+``schema_of_variant`` in the decoder).
 """
 
 from __future__ import annotations
@@ -24,21 +25,3 @@ def present(v: Column) -> Column:
 def prefer(first: Column, second: Column) -> Column:
     """``first`` when present and not JSON null, else ``second``."""
     return F.when(present(first), first).otherwise(second)
-
-
-def json_integer(v: Column) -> Column:
-    """The value as BIGINT when it is a JSON integer that fits, else null."""
-    return F.when(F.schema_of_variant(v) == "BIGINT", F.variant_get(v, "$", "bigint"))
-
-
-def finite_number(v: Column) -> Column:
-    """The value as DOUBLE when it is a finite JSON number, else null."""
-    kind = F.schema_of_variant(v)
-    numeric = kind.isin("BIGINT", "DOUBLE", "FLOAT") | kind.startswith("DECIMAL")
-    number = F.when(numeric, F.try_variant_get(v, "$", "double"))
-    return F.when(~F.isnan(number) & (F.abs(number) != F.lit(float("inf"))), number)
-
-
-def text(v: Column) -> Column:
-    """The value as text: a string unquoted, any other value as JSON."""
-    return F.try_variant_get(v, "$", "string")
