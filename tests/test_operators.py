@@ -87,3 +87,14 @@ def test_lower_median_is_exact(spark):
         values = [rnd.randrange(10**9) for _ in range(n)]
         df = spark.createDataFrame([(v,) for v in values] + [(None,)], "id long")
         assert lower_median(df, "id", accuracy=100) == sorted(values)[(n + 1) // 2 - 1]
+
+
+def test_jdbc_statement_binds_one_integer_id(spark):
+    import pytest
+
+    from gaugeline.sources.jdbc import JOIN_STATEMENT, jdbc_scan
+
+    sql = JOIN_STATEMENT.format(sensor_id=1)
+    assert "JOIN measurement m ON s.id = m.sensor_id WHERE s.id = 1" in sql
+    with pytest.raises(TypeError):
+        jdbc_scan(spark, "jdbc:unused", "1 OR 1=1")
