@@ -60,3 +60,13 @@ def write_small_file(spark: SparkSession, folder: str, name: str, text: str) ->
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the entries directly under ``folder``; empty when it does not exist."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        return []
+    return [status.getPath().getName() for status in fs.listStatus(p)]

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.times import utc_date
-from ..session import path_exists, write_small_file
+from ..session import list_names, path_exists, write_small_file
 from ..operators.documents import resolve_current
 from ..schemas import DOCUMENT, DOCUMENT_COLUMNS
 
@@ -39,7 +39,6 @@ STORED = T.StructType([*[f for f in DOCUMENT.fields if f.name not in ("writer",
                        T.StructField("batch_id", T.LongType())])
 GENERATION = T.StructType([*DOCUMENT.fields, T.StructField("event_date", T.DateType())])
 MANIFEST = "generation string, covered array<string>, created timestamp"
-BATCH_LOG = "writer string, batch_id long, written timestamp"
 
 
 class DocumentStore:
@@ -62,14 +61,22 @@ class DocumentStore:
         return f"{self.root}/_batches"
 
     def _log_batch(self, writer: str, batch_id: int) -> None:
+        """Record a finished batch; the file name carries writer and batch id, so a listing reads the log."""
         line = json.dumps({"writer": writer, "batch_id": int(batch_id),
                            "written": datetime.now(timezone.utc).isoformat()})
-        write_small_file(self.spark, self.batch_log_path, f"{uuid.uuid4().hex}.json", line + "\n")
+        name = f"{writer}__{int(batch_id)}__{uuid.uuid4().hex}.json"
+        write_small_file(self.spark, self.batch_log_path, name, line + "\n")
 
-    def _batch_log(self) -> DataFrame | None:
-        if not self._exists(self.batch_log_path):
+    def _batch_log(self) -> list[tuple[str, int]] | None:
+        """(writer, batch_id) of every logged batch, from file names alone; None before the first."""
+        names = [n for n in list_names(self.spark, self.batch_log_path) if n.endswith(".json")]
+        if not names:
             return None
-        return self.spark.read.schema(BATCH_LOG).json(self.batch_log_path)
+        entries = []
+        for n in names:
+            writer, batch, _ = n.split("__")
+            entries.append((writer, int(batch)))
+        return entries
 
     def _exists(self, path: str) -> bool:
         return path_exists(self.spark, path)
@@ -197,8 +204,7 @@ class DocumentStore:
                 top = -1 if row["m"] is None else int(row["m"])
             self._log_batch("history", top)
             return top
-        row = log.agg(F.max("batch_id").alias("m")).first()
-        return -1 if row["m"] is None else int(row["m"])
+        return max(batch for _, batch in log)
 
     def next_batch_id(self) -> int:
         return self.max_batch_id() + 1
@@ -217,10 +223,8 @@ class DocumentStore:
         covered = list(already)
         log = self._batch_log()
         if batches is not None and log is not None:
-            logged = (log.where(F.col("writer") != "history")
-                      .select(F.concat_ws("/", "writer", F.col("batch_id").cast("string")).alias("k"))
-                      .distinct())
-            covered += [r["k"] for r in logged.collect() if r["k"] not in already]
+            logged = sorted({f"{w}/{b}" for w, b in log if w != "history"})
+            covered += [k for k in logged if k not in already]
         base = None
         if manifest is not None:
             base = self.spark.read.schema(GENERATION).parquet(manifest["generation"])
