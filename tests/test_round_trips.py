@@ -32,3 +32,14 @@ def test_topic_records_decode_back(spark, sf001):
                           "sensor_timestamp", "message")
     want = relay.select("seq", "key", "sensor_id", "sensor_name", "sensor_value", "sensor_timestamp", "message")
     assert back.exceptAll(want).count() == 0 and want.exceptAll(back).count() == 0
+
+
+def test_command_line_writes_job_result(spark, sf001):
+    from gaugeline.__main__ import main
+    from gaugeline.plans import store
+
+    out = run_dir(spark, "test-cli")
+    main(["store.current_documents", sf001, out])
+    written = spark.read.parquet(out)
+    expected = store.current_documents(spark, sf001)
+    assert written.exceptAll(expected).count() == 0 and expected.exceptAll(written).count() == 0
