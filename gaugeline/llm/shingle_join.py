@@ -40,7 +40,7 @@ from .word_hashes import as_texts, mixed, shingle_sets, slices
 WIDTH, PERCENT = 5, 75
 SPARE, SPARE_SHARE = 16, 16  # signatures to spare: 16, and one more for every 16 shingles
 ENOUGH = 5  # signatures that similar documents still share when the spare ones are left out
-HOT = 64  # documents still apart in one bucket
+HOT = 64  # groups still apart in one bucket
 FIRST_BAND, BAND = 32, 4  # largest set of the first size band; each band reaches so many times further
 CELLS = 512
 
@@ -162,8 +162,12 @@ def shingle_components(docs: DataFrame, folder: str, width: int = WIDTH, percent
     known = materialize(usable.join(same, ["size", "print", "print2"]).select("id", "doc", "size", "sketch"), f"{folder}/documents")
 
     def make(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        sets, keys = signatures(*shingle_sets(column, width), percent)
-        return sets, keys, np.zeros(len(sets), np.int32)
+        hashes, offsets = shingle_sets(column, width)
+        sums = np.concatenate([[np.uint64(0)], np.cumsum(mixed(hashes), dtype=np.uint64)])
+        _, first = np.unique(sums[offsets[1:]] - sums[offsets[:-1]], return_index=True)  # one of equal sets speaks for all
+        sets, keys = signatures(hashes, offsets, percent)
+        told = np.isin(sets, first)
+        return sets[told], keys[told], np.zeros(int(told.sum()), np.int32)
 
     shared = materialize(repeated_keys(texts.where("id is not null"), make, part_count(docs, "text"))
                          .select("key", "id", "first_id").where("id <> first_id"), f"{folder}/shared")
@@ -183,7 +187,8 @@ def shingle_components(docs: DataFrame, folder: str, width: int = WIDTH, percent
     pairs = (met.join(known, "id").join(first, "first_id").where("doc <> b").where(possible("", "b_")).where(enough("n", "size", "b_size"))
              .select(F.least("doc", "b").alias("a"), F.greatest("doc", "b").alias("b")).distinct())
     hits = met.select("id", "n").union(met.select("first_id", "n")).groupBy("id").agg(F.sum("n").alias("n"))
-    nominated = hits.join(known.where("id = doc"), "id").where(enough("n", "size", "0")).select("id")
+    nominated = (hits.join(known, "id").groupBy("doc", "size").agg(F.sum("n").alias("n"))
+                 .where(enough("n", "size", "0")).select(F.col("doc").alias("id")))
     bodies = materialize(texts.join(nominated, "id", "left_semi"), f"{folder}/texts")
     links = materialize(verified(materialize(pairs, f"{folder}/pairs"), bodies, width, percent), f"{folder}/links")
     near = materialize(_with_component(known, connected_components(links, f"{folder}/near")), f"{folder}/grouped")
@@ -193,28 +198,46 @@ def shingle_components(docs: DataFrame, folder: str, width: int = WIDTH, percent
     apart = met.join(near.select("id", "component"), "id").join(other, "first_id").where("component <> other").select("id", "first_id")
     buckets = shared.join(apart, ["id", "first_id"], "left_semi").select("key").distinct()
     mixed_rows = shared.join(buckets, "key", "left_semi")
-    members = (mixed_rows.select("key", "id").union(mixed_rows.select("key", F.col("first_id").alias("id")))
-               .distinct().join(near, "id").where("id = doc").select("key", "doc", "component", "size", "sketch"))
-    members = materialize(members, f"{folder}/members")
-    crowded = members.groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") > HOT).select("key", F.lit(True).alias("hot"))
-    members = materialize(members.join(crowded, "key", "left"), f"{folder}/buckets")
+    placed = near.select("id", "doc", "component", "size")
+    members = materialize(mixed_rows.select("key", "id").union(mixed_rows.select("key", F.col("first_id").alias("id"))).distinct()
+                          .join(placed, "id").select("key", "doc", "component", "size").distinct(), f"{folder}/members")
+    crowded = (members.select("key", "component").distinct().groupBy("key").agg(F.count("*").alias("n"))
+               .where(F.col("n") > HOT).select("key", F.lit(True).alias("hot")))
     # a partner may have a smaller set, down to percent %, and so fewer signatures to spare
     spare = F.expr(f"if({percent} * size < 100 * ({1 + SPARE} + size / {SPARE_SHARE}), 0,"
                    f" {1 + SPARE - ENOUGH} + floor({percent} * size / {100 * SPARE_SHARE}))")
-    needy = members.where("hot").groupBy("doc", "size").agg(F.count("*").alias("n")).where(F.col("n") > spare).select("doc")
-    kept = members.where("hot is null").unionByName(members.where("hot").join(needy, "doc", "left_semi"))
+    flagged = members.join(crowded, "key", "left")
+    needs = (flagged.groupBy("doc", "size").agg(F.count("*").alias("n"), F.count("hot").alias("hot_n"))
+             .select("doc", (F.col("hot_n") > spare).alias("needy"), enough("n", "size", "0").alias("able")).where("able"))
+    sketched = near.where("id = doc").select("doc", "sketch")
+    kept = materialize(flagged.join(needs, "doc").where("hot is null or needy").select("key", "doc", "component", "size")
+                       .join(sketched, "doc"), f"{folder}/compared")
+
+    # documents with many edits may be far from the first of their group, yet near others: try another one in each bucket
+    chosen = kept.groupBy("key").agg(F.min_by(F.struct("doc", "component", "size", "sketch"), F.xxhash64("doc", "key")).alias("y"))
+    tries = (kept.alias("x").join(chosen, "key").where(F.expr("x.component <> y.component") & possible("x.", "y."))
+             .select(F.least("x.doc", "y.doc").alias("a"), F.greatest("x.doc", "y.doc").alias("b")).distinct())
+    near = materialize(_bridged(near, verified(materialize(tries, f"{folder}/tries"), bodies, width, percent), f"{folder}/second"), f"{folder}/regrouped")
+
+    kept = kept.drop("component").join(near.where("id = doc").select("doc", "component"), "doc")
+    split = kept.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y").select("key")
+    kept = materialize(kept.join(split, "key", "left_semi"), f"{folder}/last")
     x, y = kept.alias("x"), kept.alias("y")
     more = (x.join(y, F.expr("x.key = y.key and x.component < y.component") & possible("x.", "y."))
             .groupBy(F.least("x.doc", "y.doc").alias("a"), F.greatest("x.doc", "y.doc").alias("b"))
             .agg(F.count("*").alias("n"), F.max(F.greatest("x.size", "y.size")).alias("size"))
             .where(enough("n", "size", "0")).select("a", "b"))
-    new = verified(materialize(more, f"{folder}/more-pairs"), bodies, width, percent)
+    final = _bridged(near, verified(materialize(more, f"{folder}/more-pairs"), bodies, width, percent), f"{folder}/third")
+    return every.join(final.select("id", F.col("component").alias("component_id")), "id", "left").select(
+        F.col("id").alias("doc_id"), F.col("size").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id"))
+
+
+def _bridged(near: DataFrame, links: DataFrame, folder: str) -> DataFrame:
+    """``near`` with the components that ``links`` join made one."""
     ends = near.select(F.col("id").alias("a"), F.col("component").alias("ca")), near.select(F.col("id").alias("b"), F.col("component").alias("cb"))
-    bridges = new.join(ends[0], "a").join(ends[1], "b").select(F.col("ca").alias("a"), F.col("cb").alias("b"))
-    last = connected_components(bridges, f"{folder}/bridges").select(F.col("node").alias("component"), F.col("component").alias("least"))
-    final = near.join(last, "component", "left").select("id", F.coalesce("least", "component").alias("component_id"))
-    return every.join(final, "id", "left").select(F.col("id").alias("doc_id"), F.col("size").alias("n_shingles"),
-                                                  F.coalesce("component_id", "id").alias("component_id"))
+    bridges = links.join(ends[0], "a").join(ends[1], "b").select(F.col("ca").alias("a"), F.col("cb").alias("b"))
+    last = connected_components(bridges, folder).select(F.col("node").alias("component"), F.col("component").alias("least"))
+    return near.join(last, "component", "left").withColumn("component", F.coalesce("least", "component")).drop("least")
 
 
 def _with_component(known: DataFrame, components: DataFrame) -> DataFrame:
