@@ -39,7 +39,8 @@ from .word_hashes import as_texts, mixed, shingle_sets, slices
 
 WIDTH, PERCENT = 5, 75
 SPARE, SPARE_SHARE = 16, 16  # signatures to spare: 16, and one more for every 16 shingles
-ENOUGH = 5  # signatures that similar documents still share when the spare ones are left out
+ENOUGH = 4  # signatures that similar documents still share when crowded ones are left out, and one more for every
+ENOUGH_SHARE = 32  # shingles of what the smaller set has at least
 HOT = 64  # groups still apart in one bucket
 FIRST_BAND, BAND = 32, 4  # largest set of the first size band; each band reaches so many times further
 CELLS = 512
@@ -179,7 +180,7 @@ def shingle_components(docs: DataFrame, folder: str, width: int = WIDTH, percent
                       f" and {100 + percent} * ({differ}) <= {100 - percent} * ({x}size + {y}size)")
 
     def enough(n: str, *sizes: str) -> Column:
-        return F.expr(f"{n} >= least({ENOUGH}, ceil({percent} * greatest({', '.join(sizes)}) / 100))")
+        return F.expr(f"{n} >= least({ENOUGH} + floor({percent} * greatest({', '.join(sizes)}) / {100 * ENOUGH_SHARE}), ceil({percent} * greatest({', '.join(sizes)}) / 100))")
 
     # one representative stands for all documents with the same set
     met = materialize(shared.groupBy("id", "first_id").agg(F.count("*").alias("n")), f"{folder}/met")
@@ -205,7 +206,7 @@ def shingle_components(docs: DataFrame, folder: str, width: int = WIDTH, percent
                .where(F.col("n") > HOT).select("key", F.lit(True).alias("hot")))
     # a partner may have a smaller set, down to percent %, and so fewer signatures to spare
     spare = F.expr(f"if({percent} * size < 100 * ({1 + SPARE} + size / {SPARE_SHARE}), 0,"
-                   f" {1 + SPARE - ENOUGH} + floor({percent} * size / {100 * SPARE_SHARE}))")
+                   f" {SPARE - ENOUGH} + floor({percent} * size / {100 * ENOUGH_SHARE}))")
     flagged = members.join(crowded, "key", "left")
     needs = (flagged.groupBy("doc", "size").agg(F.count("*").alias("n"), F.count("hot").alias("hot_n"))
              .select("doc", (F.col("hot_n") > spare).alias("needy"), enough("n", "size", "0").alias("able")).where("able"))
@@ -216,7 +217,9 @@ def shingle_components(docs: DataFrame, folder: str, width: int = WIDTH, percent
     # documents with many edits may be far from the first of their group, yet near others: try another one in each bucket
     chosen = kept.groupBy("key").agg(F.min_by(F.struct("doc", "component", "size", "sketch"), F.xxhash64("doc", "key")).alias("y"))
     tries = (kept.alias("x").join(chosen, "key").where(F.expr("x.component <> y.component") & possible("x.", "y."))
-             .select(F.least("x.doc", "y.doc").alias("a"), F.greatest("x.doc", "y.doc").alias("b")).distinct())
+             .groupBy(F.least("x.doc", "y.doc").alias("a"), F.greatest("x.doc", "y.doc").alias("b"))
+             .agg(F.count("*").alias("n"), F.max(F.greatest("x.size", "y.size")).alias("size"))
+             .where(enough("n", "size", "0")).select("a", "b"))
     near = materialize(_bridged(near, verified(materialize(tries, f"{folder}/tries"), bodies, width, percent), f"{folder}/second"), f"{folder}/regrouped")
 
     kept = kept.drop("component").join(near.where("id = doc").select("doc", "component"), "doc")
