@@ -14,13 +14,14 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from .. import schemas
 from ..functions import json_fields as J
 from ..functions.times import parse_event_time
 from .routing import route_of
 
-JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": schemas.CORRUPT}
+JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": schemas.CORRUPT, "allowSingleQuotes": "false"}
 
 READING_COLUMNS = ["sensor_id", "sensor_name", "sensor_value", "sensor_timestamp"]
 
@@ -30,6 +31,22 @@ def utf8_text(payload: Column) -> Column:
     return F.when(F.is_valid_utf8(payload), payload.cast("string"))
 
 
+def one_object(text: Column, schema: T.StructType) -> Column:
+    """``text`` parsed as exactly one JSON object: ``p`` holds it, and ``end`` is 1 if nothing else follows.
+
+    The parser by itself stops after the first object, so the text is read as a field with another one behind it.
+    """
+    fields = [f for f in schema.fields if f.name != schemas.CORRUPT]
+    wrapped = T.StructType([T.StructField("p", T.StructType(fields)), T.StructField("end", T.IntegerType()),
+                            T.StructField(schemas.CORRUPT, T.StringType())])
+    return F.from_json(F.concat(F.lit('{"p":'), text, F.lit(',"end":1}')), wrapped, JSON_OPTIONS)
+
+
+def _is_object(parsed: str) -> Column:
+    return F.coalesce(F.col(f"{parsed}.p").isNotNull() & (F.col(f"{parsed}.end") == 1)
+                      & F.col(f"{parsed}.{schemas.CORRUPT}").isNull(), F.lit(False))
+
+
 def _error(utf8_ok: Column | None, json_ok: Column, sensor_id: Column, value: Column,
            ts: Column) -> Column:
     if utf8_ok is not None:
@@ -85,22 +102,22 @@ def decode_envelopes(landing: DataFrame, with_extras: bool = False) -> DataFrame
     route, error (null for a usable reading), and ``extras`` when asked.
     """
     text = utf8_text(F.col("payload"))
-    env = F.from_json(text, schemas.ENVELOPE, JSON_OPTIONS)
+    env = one_object(text, schemas.ENVELOPE)
     extra = [F.from_json(text, "map<string,string>").alias("_map")] if with_extras else []
     df = landing.select("seq", "received_at", F.is_valid_utf8("payload").alias("_utf8"),
                         env.alias("_e"), *extra)
-    json_ok = F.col("_e").isNotNull() & F.col(f"_e.{schemas.CORRUPT}").isNull()
+    json_ok = _is_object("_e")
     keep = ["seq", "received_at", "_utf8", "_json_ok", "message", "unit"] + (["_map"] if with_extras else [])
     # Nested fields first, then the flat fallbacks.
     df = df.select("seq", "received_at", "_utf8", json_ok.alias("_json_ok"),
-                   F.col("_e.message").alias("message"), F.col("_e.unit").alias("unit"),
+                   F.col("_e.p.message").alias("message"), F.col("_e.p.unit").alias("unit"),
                    *(["_map"] if with_extras else []),
-                   J.field("_e.sensor", "$.sensor_id").alias("_n_id"),
-                   J.field("_e.sensor", "$.sensor_value").alias("_n_value"),
-                   F.try_variant_get("_e.sensor", "$.sensor_name", "string").alias("_n_name"),
-                   F.try_variant_get("_e.sensor", "$.sensor_timestamp", "string").alias("_n_time"),
-                   F.col("_e.sensor_id").alias("_f_id"), F.col("_e.value").alias("_f_value"),
-                   F.col("_e.name").alias("_f_name"), F.col("_e.timestamp").alias("_f_time"))
+                   J.field("_e.p.sensor", "$.sensor_id").alias("_n_id"),
+                   J.field("_e.p.sensor", "$.sensor_value").alias("_n_value"),
+                   F.try_variant_get("_e.p.sensor", "$.sensor_name", "string").alias("_n_name"),
+                   F.try_variant_get("_e.p.sensor", "$.sensor_timestamp", "string").alias("_n_time"),
+                   F.col("_e.p.sensor_id").alias("_f_id"), F.col("_e.p.value").alias("_f_value"),
+                   F.col("_e.p.name").alias("_f_name"), F.col("_e.p.timestamp").alias("_f_time"))
     df = df.select(*keep,
                    J.prefer(F.col("_n_id"), F.col("_f_id")).alias("_id_v"),
                    J.prefer(F.col("_n_value"), F.col("_f_value")).alias("_value_v"),
@@ -145,15 +162,15 @@ def surviving_fields(landing: DataFrame, removed: list[str]) -> DataFrame:
 def decode_topic_records(records: DataFrame) -> DataFrame:
     """Each topic record with its decoded reading, or all nulls and an error."""
     text = utf8_text(F.col("value"))
-    rec = F.from_json(text, schemas.TOPIC_VALUE, JSON_OPTIONS)
+    rec = one_object(text, schemas.TOPIC_VALUE)
     base = ["topic", "partition", "offset", "timestamp", "key"]
     df = records.select("topic", "partition", "offset", "timestamp",
                         F.col("key").cast("string").alias("key"), rec.alias("_r"))
-    json_ok = F.col("_r").isNotNull() & F.col(f"_r.{schemas.CORRUPT}").isNull()
+    json_ok = _is_object("_r")
     keep = [*base, "_json_ok", "message"]
-    df = df.select(*base, json_ok.alias("_json_ok"), F.col("_r.message").alias("message"),
-                   F.col("_r.sensor_id").alias("_id_v"), F.col("_r.sensor_value").alias("_value_v"),
-                   F.col("_r.sensor_name").alias("_name"), F.col("_r.sensor_timestamp").alias("_time"))
+    df = df.select(*base, json_ok.alias("_json_ok"), F.col("_r.p.message").alias("message"),
+                   F.col("_r.p.sensor_id").alias("_id_v"), F.col("_r.p.sensor_value").alias("_value_v"),
+                   F.col("_r.p.sensor_name").alias("_name"), F.col("_r.p.sensor_timestamp").alias("_time"))
     df = _typed_reading(df, "_id_v", "_value_v", "_name", "_time", keep)
     df = df.select(*keep, *READING_COLUMNS,
                    _error(None, F.col("_json_ok"), F.col("sensor_id"), F.col("sensor_value"),
@@ -167,8 +184,3 @@ def decode_topic_records(records: DataFrame) -> DataFrame:
 def usable_topic_records(records: DataFrame) -> DataFrame:
     """Decoded topic records without error."""
     return decode_topic_records(records).where(F.col("error").isNull()).drop("error")
-
-
-def drop_transport_fields(df: DataFrame, fields: list[str]) -> DataFrame:
-    """Remove transport fields from flat envelopes; absent names are ignored, all others survive."""
-    return df.drop(*fields)

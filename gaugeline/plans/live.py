@@ -122,18 +122,18 @@ def rollup_documents(rollups: DataFrame) -> DataFrame:
 
 
 def live_rollup_job(spark: SparkSession, base: str, now: datetime | None = BACKFILL_PROCESSING_TIME,
-                    batch_id: int = 0) -> DataFrame:
+                    batch_id: int = 0, store_root: str | None = None) -> DataFrame:
     """Landed envelopes to per-sensor 20-second mean documents, upserted into the store.
 
-    Unusable events go to the audit table.  The batch id is fixed, so a
-    rerun over the same input rewrites the same store partitions.
+    Unusable events go to the audit table.  ``store_root`` names a lasting
+    store; a rerun with the same batch id leaves it unchanged.
     """
     run = start(spark, "live-rollup")
     decoded = decoded_events(spark, base, run)
     write_audit(decoded.where(F.col("error").isNotNull())
                 .select("seq", "received_at", "sensor_id", "route", "error"), f"{run}/audit")
     rollups = materialize(live_rollups(decoded, now=now, keep_seq=True), f"{run}/rollups")
-    DocumentStore(spark, f"{run}/store").write_batch(rollup_documents(rollups), batch_id, "rollup")
+    DocumentStore(spark, store_root or f"{run}/store").write_batch(rollup_documents(rollups), batch_id, "rollup")
     return rollups.select(*ROLLUP_COLUMNS)
 
 

@@ -12,7 +12,7 @@ from ..settings import ROLLUP_WIDTH, ROLLUP_WIDTH_SECONDS
 from ..sinks.store import DocumentStore
 from ..sources.topic import read_topic
 from ..sources.tables import table_path
-from .common import materialize, spread, start
+from .common import materialize, start
 from ..session import use_utc
 
 def topic_order():
@@ -22,7 +22,7 @@ def topic_order():
 
 def topic(spark: SparkSession, base: str) -> DataFrame:
     use_utc(spark)
-    return spread(read_topic(spark, table_path(base, "sensor_topic"), transport="parquet"))
+    return read_topic(spark, table_path(base, "sensor_topic"), transport="parquet")
 
 
 def read_topic_records(spark: SparkSession, base: str) -> DataFrame:
@@ -58,16 +58,20 @@ def arrival_batch_rollups(usable: DataFrame, seconds: int = ROLLUP_WIDTH_SECONDS
                       processing_time(now).alias("sensor_processing_timestamp"))
 
 
-def topic_rollup_job(spark: SparkSession, base: str) -> DataFrame:
-    """Each 20-second arrival batch reduced to one mean document per sensor, upserted into the store."""
+def topic_rollup_job(spark: SparkSession, base: str, store_root: str | None = None) -> DataFrame:
+    """Each 20-second arrival batch reduced to one mean document per sensor, upserted into the store.
+
+    Where batches share a document id, the latest batch wins.  ``store_root``
+    names a lasting store; a rerun after a stop leaves it as one run does.
+    """
     run = start(spark, "topic-rollup")
     usable = decode.usable_topic_records(topic(spark, base))
     rollups = materialize(arrival_batch_rollups(usable), f"{run}/rollups")
     docs = rollups.where(F.col("doc_id").isNotNull()).select(
         "doc_id", F.col("sensor_id").cast("string").alias("sensor_id"), "sensor_name",
         F.col("sensor_value").cast("float").alias("sensor_value"), "sensor_timestamp",
-        "sensor_processing_timestamp", F.lit(None).cast("long").alias("seq"))
-    DocumentStore(spark, f"{run}/store").write_batch(docs, 0, "rollup")
+        "sensor_processing_timestamp", F.unix_micros("batch_start").alias("seq"))
+    DocumentStore(spark, store_root or f"{run}/store").write_batch(docs, 0, "rollup")
     return rollups
 
 

@@ -1,11 +1,12 @@
 """A keyed document store on Parquet that is safe to replay into.
 
-Every write is a row, and files are only ever added.  A batch of
-documents is appended under ``batches/event_date=D/writer=W/batch_id=B``;
-writing the same batch again adds exact copies of its rows, and readers
-resolve each doc_id to its write with the greatest batch_id, then the
-greatest seq, where copies are interchangeable, so a replayed batch
-changes nothing.
+Every write is a row, and files are only ever added.  Each write gets a
+folder of its own, ``batches/write=<id>/event_date=D``, and is logged when it
+is complete; readers open only logged writes, so a stopped one is never seen.
+They resolve each doc_id to its row with the greatest batch_id, then the
+greatest seq, where copies are interchangeable, so a replayed batch changes
+nothing.  Batch ids are reserved in the log before writing, and any number of
+jobs and streams may write to one store.
 
 A document id embeds its time, so all writes of one id fall on one UTC day:
 the window that resolves ids is keyed by ``event_date`` too, and a filter on
@@ -15,14 +16,14 @@ the day reaches the scan as a partition filter.
 instance an export of the store); they take part in resolution unchanged.
 Compaction writes the current documents of all live files to a new
 generation, partitioned by day, and records it in a manifest; the files it
-covered stop being read, and batches written meanwhile stay live.
+covered stop being read, and writes that end meanwhile stay live.
 """
 
 from __future__ import annotations
 
-import json
+import hashlib
 import uuid
-from datetime import datetime, timezone
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,10 +34,6 @@ from ..session import list_names, path_exists, write_small_file
 from ..operators.documents import resolve_current
 from ..schemas import DOCUMENT, DOCUMENT_COLUMNS
 
-STORED = T.StructType([*[f for f in DOCUMENT.fields if f.name not in ("writer", "batch_id")],
-                       T.StructField("event_date", T.DateType()),
-                       T.StructField("writer", T.StringType()),
-                       T.StructField("batch_id", T.LongType())])
 GENERATION = T.StructType([*DOCUMENT.fields, T.StructField("event_date", T.DateType())])
 MANIFEST = "generation string, covered array<string>, created timestamp"
 
@@ -60,23 +57,14 @@ class DocumentStore:
     def batch_log_path(self) -> str:
         return f"{self.root}/_batches"
 
-    def _log_batch(self, writer: str, batch_id: int) -> None:
-        """Record a finished batch; the file name carries writer and batch id, so a listing reads the log."""
-        line = json.dumps({"writer": writer, "batch_id": int(batch_id),
-                           "written": datetime.now(timezone.utc).isoformat()})
-        name = f"{writer}__{int(batch_id)}__{uuid.uuid4().hex}.json"
-        write_small_file(self.spark, self.batch_log_path, name, line + "\n")
-
-    def _batch_log(self) -> list[tuple[str, int]] | None:
-        """(writer, batch_id) of every logged batch, from file names alone; None before the first."""
-        names = [n for n in list_names(self.spark, self.batch_log_path) if n.endswith(".json")]
-        if not names:
-            return None
-        entries = []
-        for n in names:
-            writer, batch, _ = n.split("__")
-            entries.append((writer, int(batch)))
-        return entries
+    def _log(self, kind: str, writer: str, batch_id: int, write_id: str, key: str = "") -> None:
+        """Add a log entry.  Its file name says everything, so a listing reads the whole log."""
+        write_small_file(self.spark, self.batch_log_path, f"{kind}__{writer}__{int(batch_id)}__{write_id}__{key}", "")
+
+    def _log_entries(self, kind: str | None = None) -> list[tuple[str, int, str, str]]:
+        """(writer, batch_id, write id, key) of the entries of one kind, or of all."""
+        found = [n.split("__") for n in list_names(self.spark, self.batch_log_path) if n.count("__") == 4]
+        return [(w, int(b), i, k) for f, w, b, i, k in found if kind in (None, f)]
 
     def _exists(self, path: str) -> bool:
         return path_exists(self.spark, path)
@@ -88,52 +76,46 @@ class DocumentStore:
                 .orderBy(F.col("created").desc()).first())
 
     # -- writing ------------------------------------------------------------
-    def bind_checkpoint(self, checkpoint: str) -> None:
-        """Tie this store to one stream checkpoint, refusing any other.
+    def write_batch(self, docs: DataFrame, batch_id: int | None, writer: str,
+                    processing_ts=None, replay_key: str | None = None) -> int:
+        """Append one batch of documents and return its batch id.
 
-        Streams write their epoch number as batch id; a new checkpoint would
-        restart at 0 and its batches would lose to older ones.
-        """
-        marker = f"{self.root}/_writer"
-        if path_exists(self.spark, marker):
-            bound = self.spark.read.schema("checkpoint string").json(marker).first()["checkpoint"]
-            if bound != checkpoint:
-                raise ValueError(f"store {self.root} belongs to checkpoint {bound}, not {checkpoint}")
-            return
-        (self.spark.createDataFrame([(checkpoint,)], "checkpoint string")
-         .coalesce(1).write.json(marker))
-
-    def write_batch(self, docs: DataFrame, batch_id: int, writer: str,
-                    processing_ts=None) -> None:
-        """Append one batch of documents; writing the same batch again changes no current document.
-
-        Documents without an id are not stored.
+        Without a ``batch_id`` the next free one is reserved.  A stream names
+        its checkpoint and epoch in ``replay_key``; a replayed epoch then keeps
+        its first id.  Documents without an id are not stored.
         """
+        key = hashlib.sha256(replay_key.encode()).hexdigest()[:32] if replay_key else ""
+        if batch_id is None:
+            earlier = [b for _, b, _, k in self._log_entries("begun") if key and k == key]
+            batch_id = min(earlier) if earlier else self.next_batch_id()
+        write_id = uuid.uuid4().hex
+        self._log("begun", writer, batch_id, write_id, key)
         rows = docs
         if "sensor_processing_timestamp" not in rows.columns:
             rows = rows.withColumn("sensor_processing_timestamp",
                                    processing_ts if processing_ts is not None
                                    else F.lit(None).cast("timestamp"))
-        rows = (rows.where(F.col("doc_id").isNotNull())
-                .withColumn("writer", F.lit(writer))
-                .withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
-                .withColumn("event_date", utc_date(F.col("sensor_timestamp")))
-                .select(*[f.name for f in STORED.fields])
-                .hint("rebalance", "event_date"))
-        if self.history is not None and self._batch_log() is None:
-            self.max_batch_id()
-        rows.write.mode("append").partitionBy("event_date", "writer", "batch_id").parquet(self.batches_path)
-        self._log_batch(writer, batch_id)
+        (rows.where(F.col("doc_id").isNotNull())
+         .withColumn("writer", F.lit(writer))
+         .withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
+         .withColumn("event_date", utc_date(F.col("sensor_timestamp")))
+         .select(*[f.name for f in GENERATION.fields])
+         .hint("rebalance", "event_date")
+         .write.partitionBy("event_date").parquet(f"{self.batches_path}/write={write_id}"))
+        self._log("done", writer, batch_id, write_id, key)
+        return int(batch_id)
 
     # -- reading ------------------------------------------------------------
-    def _batches(self, covered: list[str] | None) -> DataFrame | None:
-        if not self._exists(self.batches_path):
+    def _live_writes(self, covered: list[str]) -> list[str]:
+        """Ids of the complete writes that no compaction has folded in."""
+        return sorted({i for _, _, i, _ in self._log_entries("done")} - set(covered))
+
+    def _read_writes(self, write_ids: list[str]) -> DataFrame | None:
+        if not write_ids:
             return None
-        df = self.spark.read.schema(STORED).parquet(self.batches_path)
-        if covered:
-            key = F.concat_ws("/", F.col("writer"), F.col("batch_id").cast("string"))
-            df = df.where(~key.isin(covered))
-        return df.select(*DOCUMENT_COLUMNS, "event_date")
+        paths = [f"{self.batches_path}/write={i}" for i in write_ids]
+        return (self.spark.read.schema(GENERATION).option("basePath", self.batches_path).parquet(*paths)
+                .select(*DOCUMENT_COLUMNS, "event_date"))
 
     def writes(self, days: tuple[datetime, datetime] | None = None) -> DataFrame:
         """All live write rows, with their ``event_date``.
@@ -159,7 +141,7 @@ class DocumentStore:
         elif self.history is not None:
             hist = on_days(self.spark.read.schema(DOCUMENT).parquet(self.history), False)
             parts.append(hist.withColumn("event_date", utc_date(F.col("sensor_timestamp"))))
-        batches = self._batches(list(manifest["covered"]) if manifest is not None else None)
+        batches = self._read_writes(self._live_writes(list(manifest["covered"]) if manifest is not None else []))
         if batches is not None:
             parts.append(on_days(batches, True))
         if not parts:
@@ -188,23 +170,18 @@ class DocumentStore:
                 .drop("event_date"))
 
     def max_batch_id(self) -> int:
-        """Greatest batch id written so far, -1 for an empty store.
+        """Greatest batch id reserved so far, -1 for an empty store.
 
-        Read from the batch log; the history's greatest id is scanned once,
-        from its batch_id column alone, and then logged.
+        Read from the log; the history's greatest id is scanned once, from its
+        batch_id column alone, and then logged.
         """
-        log = self._batch_log()
-        if log is None:
-            if self.history is None:
-                return -1
-            top = -1
-            if self.history is not None:
-                row = (self.spark.read.schema(DOCUMENT).parquet(self.history)
-                       .agg(F.max("batch_id").alias("m")).first())
-                top = -1 if row["m"] is None else int(row["m"])
-            self._log_batch("history", top)
-            return top
-        return max(batch for _, batch in log)
+        log = self._log_entries()
+        if self.history is not None and not any(w == "history" for w, *_ in log):
+            row = self.spark.read.schema(DOCUMENT).parquet(self.history).agg(F.max("batch_id").alias("m")).first()
+            top = -1 if row["m"] is None else int(row["m"])
+            self._log("begun", "history", top, uuid.uuid4().hex)
+            log.append(("history", top, "", ""))
+        return max((batch for _, batch, _, _ in log), default=-1)
 
     def next_batch_id(self) -> int:
         return self.max_batch_id() + 1
@@ -213,28 +190,20 @@ class DocumentStore:
     def compact(self) -> str:
         """Rewrite the live files as one row per doc_id, partitioned by day.
 
-        Batches are taken from the batch log first and only those are folded
-        in, so a batch written while compaction runs stays live and is read
-        after it.
+        The log is read first, and exactly the writes complete by then are
+        folded in, so one that ends while compaction runs stays live.
         """
         manifest = self._manifest()
-        already = list(manifest["covered"]) if manifest is not None else []
-        batches = self._batches(already)
-        covered = list(already)
-        log = self._batch_log()
-        if batches is not None and log is not None:
-            logged = sorted({f"{w}/{b}" for w, b in log if w != "history"})
-            covered += [k for k in logged if k not in already]
+        covered = list(manifest["covered"]) if manifest is not None else []
+        fresh = self._live_writes(covered)
+        covered += fresh
         base = None
         if manifest is not None:
             base = self.spark.read.schema(GENERATION).parquet(manifest["generation"])
         elif self.history is not None:
             base = (self.spark.read.schema(DOCUMENT).parquet(self.history)
                     .withColumn("event_date", utc_date(F.col("sensor_timestamp"))))
-        live = batches
-        if batches is not None and covered:
-            key = F.concat_ws("/", F.col("writer"), F.col("batch_id").cast("string"))
-            live = batches.where(key.isin(covered))
+        live = self._read_writes(fresh)
         parts = [p for p in (base, live) if p is not None]
         if not parts:
             return ""

@@ -12,14 +12,16 @@ def read_landed_files(spark: SparkSession, path: str, streaming: bool = False,
 
     Each line is one envelope; its bytes become ``payload`` so that the
     decoder, not the reader, judges the encoding.  ``received_at`` is the
-    file's modification time and ``seq`` a unique, increasing arrival id
-    within each file split.
+    file's modification time.  ``seq`` is an arrival id: unique and increasing
+    within each file split in a batch read, and in a stream a hash of file and
+    line, which stays the same after a restart (equal lines of a file share it).
     """
     if streaming:
         lines = spark.readStream.option("maxFilesPerTrigger", files_per_batch).text(path)
     else:
         lines = spark.read.text(path)
-    return lines.select(F.monotonically_increasing_id().alias("seq"),
+    seq = F.xxhash64("_metadata.file_path", "value") if streaming else F.monotonically_increasing_id()
+    return lines.select(seq.alias("seq"),
                         F.col("_metadata.file_modification_time").alias("received_at"),
                         F.col("_metadata.file_path").alias("file_name"),
-                        F.encode(F.col("value"), "UTF-8").alias("payload"))
+                        F.col("value").cast("binary").alias("payload"))

@@ -40,11 +40,10 @@ def topic_event_time_stream(spark: SparkSession, topic_dir: str, windows_path: s
     usable = decode.usable_topic_records(records).withWatermark("sensor_timestamp", watermark)
     rollups = window_rollup(usable, order=topic_order(), width=width, now=None)
     store = DocumentStore(spark, store_root)
-    store.bind_checkpoint(checkpoint)
 
     def write(df: DataFrame, batch_id: int) -> None:
         write_batch_partition(df, windows_path, batch_id)
-        store.write_batch(_store_docs(df), batch_id, "rollup")
+        store.write_batch(_store_docs(df), None, "rollup", replay_key=f"{checkpoint}#{batch_id}")
 
     run(rollups.writeStream.outputMode("append").foreachBatch(each_batch(write)), checkpoint)
 
@@ -61,14 +60,13 @@ def topic_microbatch_stream(spark: SparkSession, topic_dir: str, batches_path: s
     records = read_topic(spark, topic_dir, transport=transport, streaming=True, files_per_batch=files_per_batch)
     usable = decode.usable_topic_records(records)
     store = DocumentStore(spark, store_root)
-    store.bind_checkpoint(checkpoint)
 
     def write(df: DataFrame, batch_id: int) -> None:
         means = batch_mean(df, ["sensor_id"], order=topic_order()).select(
             "sensor_id", "sample_count", "sensor_value", "sensor_name", "sensor_timestamp", "doc_id",
             processing_time(now).alias("sensor_processing_timestamp"))
         write_batch_partition(means, batches_path, batch_id)
-        store.write_batch(_store_docs(means), batch_id, "rollup")
+        store.write_batch(_store_docs(means), None, "rollup", replay_key=f"{checkpoint}#{batch_id}")
 
     return run(usable.writeStream.foreachBatch(each_batch(write)), checkpoint,
                available_now=available_now, processing_time=trigger)

@@ -1,9 +1,10 @@
-from datetime import timezone
+from datetime import datetime, timezone
 
 import pytest
 from pyspark.sql import functions as F
 
 from gaugeline.operators import decode
+from gaugeline.sources.landing import read_landed_files
 from gaugeline.sources.tables import read_table
 
 from .brute import decode_payload, route
@@ -91,3 +92,24 @@ def test_surviving_fields_match_reference(spark, which, request):
         if e is not None:
             expected[r["seq"]] = e
     assert got == expected
+
+
+def test_a_payload_must_be_one_json_object(spark):
+    good = '{"sensor_id": 1, "name": "n", "value": 2.0, "timestamp": "2026-03-02T00:00:00.000000", "message": "m"}'
+    made = [good, good + " junk", good + good, good.replace('"', "'"), "[1]", "5", "null", ""]  # made up for the test
+    rows = [(i, datetime(2026, 3, 2), p.encode()) for i, p in enumerate(made)]
+    landing = spark.createDataFrame(rows, "seq long, received_at timestamp, payload binary")
+    errors = [r["error"] for r in decode.decode_envelopes(landing).orderBy("seq").collect()]
+    assert errors == [None] + ["bad_json"] * 7
+
+
+def test_landed_files_keep_their_bytes_and_can_stream(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "a.jsonl").write_bytes(b'{"sensor_id": 1}\n\xff\xfe{bad\n')  # made up for the test
+    errors = {r["error"] for r in decode.decode_envelopes(read_landed_files(spark, str(tmp_path / "in"))).collect()}
+    assert errors == {"bad_value", "bad_utf8"}
+    lines = read_landed_files(spark, str(tmp_path / "in"), streaming=True)
+    query = (decode.decode_envelopes(lines).writeStream.format("parquet").option("checkpointLocation", str(tmp_path / "c"))
+             .trigger(availableNow=True).start(str(tmp_path / "out")))
+    query.awaitTermination(120)
+    assert {r["error"] for r in spark.read.parquet(str(tmp_path / "out")).collect()} == errors

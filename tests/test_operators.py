@@ -1,10 +1,8 @@
 from pyspark.sql import functions as F
 
-from gaugeline.operators.decode import drop_transport_fields
 from gaugeline.operators.registry import new_registrations
 from gaugeline.operators.routing import default_routes, filter_sensors, route_readings
 from gaugeline.operators.joins import split_references
-from gaugeline.settings import REMOVED_FIELDS
 
 
 def test_routing_of_ids(spark):
@@ -26,11 +24,6 @@ def test_filter_sensors(spark):
     assert sorted(r[0] for r in filter_sensors(df, [1, 3]).collect()) == [1, 3]
 
 
-def test_drop_transport_fields_keeps_others(spark):
-    df = spark.createDataFrame([("m", "kg", "x", "h")], "message string, unit string, name string, host string")
-    assert drop_transport_fields(df, REMOVED_FIELDS).columns == ["message", "unit"]
-
-
 def test_registry_keeps_existing_names(spark):
     registry = spark.createDataFrame([(1, "Sensor1")], "id long, name string")
     readings = spark.createDataFrame([(1, 1, "Other"), (2, 2, "Sensor2"), (3, 2, None)],
@@ -86,7 +79,7 @@ def test_lower_median_is_exact(spark):
     for n in (1, 2, 3, 10, 1001, 5000):
         values = [rnd.randrange(10**9) for _ in range(n)]
         df = spark.createDataFrame([(v,) for v in values] + [(None,)], "id long")
-        assert lower_median(df, "id", accuracy=100) == sorted(values)[(n + 1) // 2 - 1]
+        assert lower_median(df, "id") == sorted(values)[(n + 1) // 2 - 1]
 
 
 def test_jdbc_statement_binds_one_integer_id(spark):

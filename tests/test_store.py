@@ -1,8 +1,12 @@
 from datetime import datetime, timezone
 
+import pytest
 from pyspark.sql import functions as F
 
 from gaugeline.operators.documents import resolve_current
+from gaugeline.plans.live import live_rollup_job
+from gaugeline.plans.table import table_ingest_job, table_poll_job
+from gaugeline.plans.topic import topic_rollup_job
 from gaugeline.session import run_dir
 from gaugeline.sinks.store import DocumentStore
 from gaugeline.sources.tables import read_table, table_path
@@ -61,3 +65,60 @@ def test_range_scan_prunes_date_partitions(spark, sf001):
                                  & (F.col("sensor_timestamp") >= F.lit(start))
                                  & (F.col("sensor_timestamp") < F.lit(end)))
     assert scan.exceptAll(full).count() == 0 and full.exceptAll(scan).count() == 0
+
+
+def test_writes_during_and_after_compaction_are_kept(spark, monkeypatch):
+    store = DocumentStore(spark, run_dir(spark, "test-races"))
+    store.write_batch(_docs(spark, [("a", 1.0, 1)]), 0, "raw")
+    read = DocumentStore._read_writes
+
+    def write_meanwhile(self, ids):
+        monkeypatch.setattr(DocumentStore, "_read_writes", read)
+        self.write_batch(_docs(spark, [("meanwhile", 2.0, 1)]), 1, "raw")
+        return read(self, ids)
+
+    monkeypatch.setattr(DocumentStore, "_read_writes", write_meanwhile)
+    store.compact()
+    store.write_batch(_docs(spark, [("a", 1.0, 1), ("larger", 3.0, 2)]), 0, "raw")  # the same batch again, with more rows
+    assert {r["doc_id"] for r in store.current().collect()} == {"a", "meanwhile", "larger"}
+
+
+def test_streams_follow_earlier_batches_and_replays_keep_their_id(spark):
+    store = DocumentStore(spark, run_dir(spark, "test-ids"))
+    store.write_batch(_docs(spark, [("a", 1.0, 1)]), 7, "raw")
+    first = store.write_batch(_docs(spark, [("a", 2.0, 1)]), None, "rollup", replay_key="one#0")
+    other = store.write_batch(_docs(spark, [("b", 5.0, 1)]), None, "raw", replay_key="two#0")
+    again = store.write_batch(_docs(spark, [("a", 2.0, 1)]), None, "rollup", replay_key="one#0")
+    assert (first, other, again) == (8, 9, 8)
+    assert {r["doc_id"]: r["sensor_value"] for r in store.current().collect()} == {"a": 2.0, "b": 5.0}
+
+
+def test_a_stopped_write_is_not_read_and_its_id_not_used_again(spark, monkeypatch):
+    store = DocumentStore(spark, run_dir(spark, "test-stop"))
+    log = DocumentStore._log
+
+    def stop(self, kind, *args):
+        if kind == "done":
+            raise KeyboardInterrupt
+        log(self, kind, *args)
+
+    monkeypatch.setattr(DocumentStore, "_log", stop)
+    with pytest.raises(KeyboardInterrupt):
+        store.write_batch(_docs(spark, [("a", 1.0, 1)]), None, "raw")
+    monkeypatch.setattr(DocumentStore, "_log", log)
+    assert store.current().count() == 0 and store.next_batch_id() == 1
+
+
+def test_rerun_jobs_leave_a_lasting_store_unchanged(spark, sf001):
+    root = run_dir(spark, "test-lasting")
+    assert table_poll_job(spark, sf001, f"{root}/polls").count() > 0
+    assert table_poll_job(spark, sf001, f"{root}/polls").count() == 0
+    for job in (table_ingest_job, topic_rollup_job, live_rollup_job):
+        store = DocumentStore(spark, f"{root}/{job.__name__}")
+        job(spark, sf001, store_root=store.root)
+        before = store.current().drop("sensor_processing_timestamp").collect()
+        job(spark, sf001, store_root=store.root)
+        assert len(before) and sorted(before) == sorted(store.current().drop("sensor_processing_timestamp").collect())
+    latest = topic_rollup_job(spark, sf001).where("doc_id is not null").groupBy("doc_id").agg(F.max_by("sensor_value", "batch_start").cast("float").alias("v"))
+    stored = DocumentStore(spark, f"{root}/topic_rollup_job").current().select("doc_id", "sensor_value")
+    assert stored.exceptAll(latest).count() == 0

@@ -62,7 +62,7 @@ def test_replayed_epoch_changes_nothing(spark):
         "sensor_value double, sensor_name string, sensor_timestamp timestamp, doc_id string, "
         "sensor_processing_timestamp timestamp, seq long")
     store = DocumentStore(spark, f"{run}/store")
-    sink = rollup_sink(store, f"{run}/windows")
+    sink = rollup_sink(store, f"{run}/windows", f"{run}/checkpoint")
     sink(rows, 0)
     first = (read_windows(spark, f"{run}/windows").collect(), store.current().collect())
     sink(rows, 0)
