@@ -11,6 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..plans.common import materialize
 from ..session import run_dir
 from ..sources.tables import table_path
 from .bpe import encode_and_decode
@@ -44,13 +45,19 @@ def source_targets(sizes: dict[str | None, int]) -> dict[str | None, float]:
     return share_out(sizes, weights, MIX_SHARE * sum(sizes.values()), MIX_REPEATS)
 
 
+def measured(docs: DataFrame) -> DataFrame:
+    """``(doc_id, sources, size)`` of each document, counted once and kept, since mixing reads it several times."""
+    rows = docs.select("doc_id", F.array("source").alias("sources"), count_words("text").alias("size"))
+    return materialize(rows, f"{run_dir(docs.sparkSession, 'mixing')}/sizes")
+
+
 def source_sizes(rows: DataFrame) -> dict[str | None, int]:
     return {r.source: r.n for r in rows.groupBy(F.col("sources")[0].alias("source")).agg(F.sum("size").alias("n")).collect()}
 
 
 def mix_sources(spark: SparkSession, base: str) -> DataFrame:
     """How many words of each document a mix by source weights takes."""
-    rows = read(spark, base, "documents").select("doc_id", F.array("source").alias("sources"), count_words("text").alias("size"))
+    rows = measured(read(spark, base, "documents"))
     sizes = source_sizes(rows)
     targets = source_targets(sizes)
     known = spark.createDataFrame([(s, sizes[s], targets[s]) for s in sizes], "source string, source_size long, target double")

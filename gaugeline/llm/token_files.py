@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import hashlib
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -38,9 +39,10 @@ _tokenizers: dict[str, tuple[Tokenizer, dict[str, bytes]]] = {}
 def encode_texts(texts: list[str], definition: str) -> list[bytes]:
     """Token ids of each text as little-endian 32-bit integers, from the tokenizers library.
 
-    The tokenizer must drop white space and never join text across it; then
-    a word has the same ids everywhere, and each Python worker asks the
-    library for each word only once.
+    The tokenizer must ignore case, drop white space, and never join text
+    across it or across the border of a word and its punctuation.  Then a word
+    has the same ids everywhere, and each Python worker asks the library for it
+    only once.
     """
     key = hashlib.sha256(definition.encode()).hexdigest()
     if key not in _tokenizers:
@@ -52,14 +54,27 @@ def encode_texts(texts: list[str], definition: str) -> list[bytes]:
     if len(known) > CACHED_WORDS:
         known.clear()
     split = [t.replace("\n", " ").split(" ") for t in texts]
-    new = list(set().union(*split).difference(known)) if split else []
+    missing = {w: _halves(w) for w in set().union(*split).difference(known)} if split else {}
+    new = list({half for halves in missing.values() for half in halves if half not in known})
     for start in range(0, len(new), 10_000):
         some = new[start:start + 10_000]
         for word, found in zip(some, tokenizer.encode_batch_fast(some, add_special_tokens=False), strict=True):
-            known[word] = np.array(found.ids, "<i4").tobytes()
+            known[word] = array("i", found.ids).tobytes()
+    for word, halves in missing.items():
+        if len(halves) > 1 or halves[0] != word:
+            known[word] = b"".join(map(known.__getitem__, halves))
     return [b"".join(map(known.__getitem__, words)) for words in split]
 
 
+def _halves(word: str) -> tuple[str, ...]:
+    """The word without capitals, and the commas and stops behind its last letter or digit, which are a token's text of their own."""
+    if not word.isascii() or "<" in word:
+        return (word,)
+    small = word.lower()
+    core = small.rstrip(",.")
+    return (core, small[len(core):]) if core != small and core and core[-1].isalnum() else (small,)
+
+
 def write_token_files(docs: DataFrame, tokenizer_file: str, path: str, end_id: int) -> None:
     """Encode every whole text of ``docs`` (doc_id, text) and write it to the new folder ``path``.
 
