@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from gaugeline.llm.bpe import encode_and_decode
 from gaugeline.llm.language import UNKNOWN, add_languages, learn_languages
-from gaugeline.llm.mixing import count_words, mix_to_targets
-from gaugeline.llm.queries import MIX_REPEATS, source_sizes, source_targets, tokenizer_file
+from gaugeline.llm.mixing import mix_to_targets
+from gaugeline.llm.queries import MIX_REPEATS, measured, source_sizes, source_targets, tokenizer_file
 from gaugeline.llm.repeated_passages import remove_repeated_passages
 from gaugeline.llm.shingle_join import shingle_components
 from gaugeline.session import run_dir
@@ -51,7 +51,7 @@ def mixed_by_source(spark: SparkSession, docs: DataFrame, base: str) -> DataFram
 
     A source with more text than its target keeps all of it, so no document goes.  A repeated document has two rows.
     """
-    rows = docs.select("doc_id", F.array("source").alias("sources"), count_words("text").alias("size"))
+    rows = measured(docs)
     sizes = source_sizes(rows)
     targets = {s: max(sizes[s], t) for s, t in source_targets(sizes).items()}
     again = mix_to_targets(rows, targets, MIX_REPEATS).where("copies > 1").select("doc_id", F.col("copies").alias("_copies")).distinct()
