@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-CACHED_WORDS = 500_000  # texts of words, and as many of pieces, that a Python worker remembers
+CACHED_WORDS = 200_000  # texts of words, and as many of pieces, that a Python worker remembers
 PLAIN_PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 
 
@@ -98,6 +98,8 @@ class WordEncoder:
                     # a merge of equal rank further left goes first, so this border must be beaten strictly
                 else:
                     limit, b = made_b[2] + 1, made_b[0]
+            if len(self.compatible) >= CACHED_WORDS:
+                self.compatible.clear()
             self.compatible[left, right] = found
         return found
 

@@ -24,7 +24,7 @@ KNOWN_WORDS = 30_000
 LONGEST = 5
 UNKNOWN = "und"
 WORD = re.compile(r"[^\W\d_]+")
-CACHED_WORDS = 300_000
+CACHED_WORDS = 100_000
 
 
 @dataclass

@@ -31,7 +31,7 @@ LAYOUT = {
     "parquet.page.size": str(256 << 10),
     "compression": "zstd",
 }
-CACHED_WORDS = 800_000
+CACHED_WORDS = 400_000
 
 _tokenizers: dict[str, tuple[Tokenizer, dict[str, bytes]]] = {}
 
