@@ -12,11 +12,13 @@ def connected_components(links: DataFrame, folder: str) -> DataFrame:
     """``(node, component)`` for every node of ``links`` (columns a, b): the least node that links lead to.
 
     In each round, every node joins the neighbour that comes first in an order
-    drawn anew for the round, and links between joined nodes vanish.  A round
-    leaves a fraction of the nodes, whatever the graph's shape, so chains need
-    few rounds too.  Each round's tables are written under ``folder``; a lost
-    executor repeats only its own tasks.  Links of a node to itself or to null
-    are ignored.
+    drawn anew for the round, and links between joined nodes vanish.  Two nodes
+    that choose each other join under the lesser one; longer cycles cannot
+    arise, as all choose by one order.  A group around one node takes two
+    rounds whatever its size, and a chain loses a fraction of its nodes in
+    each.  Each round's tables are written under ``folder``; a lost executor
+    repeats only its own tasks.  Links of a node to itself or to null are
+    ignored.
     """
     def tidy(pairs: DataFrame) -> DataFrame:
         return pairs.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
@@ -31,8 +33,10 @@ def connected_components(links: DataFrame, folder: str) -> DataFrame:
 
         both = left.select(F.col("a").alias("node"), F.col("b").alias("other")).union(
             left.select(F.col("b").alias("node"), F.col("a").alias("other")))
-        joined = materialize(both.groupBy("node").agg(F.min_by("other", rank("other")).alias("other"))
-                             .select("node", F.when(rank("other") < rank("node"), F.col("other")).otherwise(F.col("node")).alias("root")),
+        choice = both.groupBy("node").agg(F.min_by("other", rank("other")).alias("other"))
+        back = choice.select(F.col("node").alias("other"), F.col("other").alias("back"))
+        mutual = (F.col("back") == F.col("node")) & (F.col("node") < F.col("other"))
+        joined = materialize(choice.join(back, "other").select("node", F.when(mutual, F.col("node")).otherwise(F.col("other")).alias("root")),
                              f"{folder}/joined-{turn}")
         new = joined.select(F.col("node").alias("a"), F.col("root").alias("ra"))
         newer = joined.select(F.col("node").alias("b"), F.col("root").alias("rb"))
