@@ -29,3 +29,26 @@ def with_previous(df: DataFrame, key: str, order: str, fields: list[str], span:
     return (df.join(last, [key, "_span"], "left")
             .withColumn("_prev", F.coalesce(F.lag(row).over(in_span), F.col("_before")))
             .drop("_span", "_before"))
+
+
+def with_latest(df: DataFrame, history: DataFrame, key: str, order: str, span: int) -> DataFrame:
+    """Add ``_latest`` to every row of ``df``: the row of ``history`` in force at its ``order``, or null.
+
+    ``history`` has the columns ``key``, ``order`` and ``entry``, a struct.  In
+    force is the greatest entry of the key whose order is at or before the
+    row's; entries must not decrease while their order grows.
+    """
+    columns = [c for c in df.columns if c not in (key, order)]
+    entry = history.schema["entry"].dataType
+    both = (df.select(key, order, F.struct(*columns).alias("_row"), F.lit(None).cast(entry).alias("entry"))
+            .unionByName(history.select(key, order, "entry"), allowMissingColumns=True)
+            .withColumn("_span", F.floor(F.col(order) / F.lit(span))))
+    earlier = Window.partitionBy(key).orderBy("_span").rowsBetween(Window.unboundedPreceding, -1)
+    last = (both.groupBy(key, "_span").agg(F.max("entry").alias("_last"))
+            .select(key, "_span", F.last("_last", ignorenulls=True).over(earlier).alias("_before")))
+    # entries come before the rows of the same order, the greatest of them last
+    so_far = (Window.partitionBy(key, "_span").orderBy(order, F.col("entry").asc_nulls_last())
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return (both.join(last, [key, "_span"])
+            .withColumn("_latest", F.coalesce(F.last("entry", ignorenulls=True).over(so_far), F.col("_before")))
+            .where(F.col("_row").isNotNull()).select(key, order, "_row.*", "_latest"))

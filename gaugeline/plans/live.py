@@ -12,6 +12,7 @@ from ..operators import decode, documents
 from ..operators.registry import new_registrations
 from ..operators.rollup import ROLLUP_COLUMNS, window_rollup
 from ..operators.routing import topic_routed
+from ..session import path_exists
 from ..settings import BACKFILL_PROCESSING_TIME, REMOVED_FIELDS, ROLLUP_WIDTH, TOPIC_NAME
 from ..sinks.audit import write_audit
 from ..sinks.store import DocumentStore
@@ -148,13 +149,19 @@ def upsert_rollups(spark: SparkSession, base: str,
     return store.current()
 
 
-def register_sensors_job(spark: SparkSession, base: str) -> DataFrame:
-    """Insert sensors seen in landed readings into the registry when absent."""
+def register_sensors_job(spark: SparkSession, base: str, additions_path: str | None = None) -> DataFrame:
+    """Insert sensors seen in landed readings into the registry when absent.
+
+    ``additions_path`` names a lasting folder of added sensors; a rerun adds nothing to it.
+    """
     run = start(spark, "register")
-    registry, landing = tables(spark, base, "sensor", "landing_event")
-    additions = f"{run}/registry_additions"
+    sensors, landing = tables(spark, base, "sensor", "landing_event")
+    additions = additions_path or f"{run}/registry_additions"
+    registry = sensors
+    if path_exists(spark, additions):
+        registry = registry.unionByName(spark.read.schema(sensors.schema).parquet(additions))
     new_registrations(registry, decode.canonical_readings(landing)).write.mode("append").parquet(additions)
-    return registry.unionByName(spark.read.schema(registry.schema).parquet(additions))
+    return sensors.unionByName(spark.read.schema(sensors.schema).parquet(additions))
 
 
 def sensor_name_conflicts(spark: SparkSession, base: str) -> DataFrame:

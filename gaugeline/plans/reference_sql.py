@@ -167,7 +167,25 @@ FROM c WHERE sensor_timestamp IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY doc_id ORDER BY seq DESC) = 1
 """
 
+TIME_WEIGHTED_DEVICE_MEANS = """
+WITH s AS (
+  SELECT device_id, epoch_us(source_timestamp) AS t, value FROM device_sample WHERE source_timestamp IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY device_id, source_timestamp ORDER BY seq DESC) = 1
+), h AS (
+  SELECT *, lead(t) OVER (PARTITION BY device_id ORDER BY t) AS until FROM s
+), d AS (
+  SELECT *, unnest(range(t // 86400000000, (until - 1) // 86400000000 + 1)) AS n FROM h
+  WHERE until IS NOT NULL AND isfinite(value)
+), p AS (
+  SELECT *, least(until, (n + 1) * 86400000000) - greatest(t, n * 86400000000) AS us FROM d
+)
+SELECT device_id, DATE '1970-01-01' + CAST(n AS INTEGER) AS day,
+       sum(us) / 1e6 AS measured_seconds, sum(value * us) / sum(us) AS mean_value
+FROM p GROUP BY device_id, n
+"""
+
 BY_QUERY = {
+    "time_weighted_device_means": TIME_WEIGHTED_DEVICE_MEANS,
     "upsert_raw_readings": UPSERT_RAW_READINGS,
     "table_poll_job": TABLE_POLL_JOB,
     "poll_until_caught_up": POLL_UNTIL_CAUGHT_UP,

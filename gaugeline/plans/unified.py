@@ -115,13 +115,13 @@ def silent_sensors(spark: SparkSession, base: str) -> DataFrame:
 
 
 def sensor_silences(spark: SparkSession, base: str, threshold_seconds: int = 600,
-                    span_seconds: int = 86_400) -> DataFrame:
+                    span_seconds: int = 3_600) -> DataFrame:
     """Stretches longer than ``threshold_seconds`` between consecutive readings of a sensor.
 
     Over unified readings of both paths, ordered by event time.  One row per
     silence: the reading before it (silent_from), the reading that ends it
     (silent_until) and the gap in whole seconds.  The predecessor of each
-    reading is found per (sensor, day span), so a hot sensor is split
+    reading is found per sensor and hour, so a hot sensor is split
     across tasks.
     """
     r = unified(spark, base).select("sensor_id", "sensor_timestamp",

@@ -29,5 +29,8 @@ POLL_BATCH_ROWS = 10_000
 # so that a hot device is split across tasks.
 CHANGE_SEQ_SPAN = 1 << 20
 
+# Stretch of event time, an hour, that one task handles per sensor when rows are set beside earlier ones.
+TIME_SPAN_MICROS = 3_600_000_000
+
 # Landed or topic files one streaming micro-batch takes at most.
 FILES_PER_BATCH = 1000
