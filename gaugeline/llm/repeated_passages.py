@@ -4,8 +4,11 @@ A gear rolling hash runs over the words of a text: each step shifts the hash
 left by one bit and adds a random number that belongs to the word.  A chunk
 ends wherever the lowest bits are zero.  Those depend only on the last few
 words, so an insertion moves no boundary further on, and a shared passage is
-cut alike in every document, wherever it stands.  Chunks with the same digest
-are duplicates; the one of the least (doc_id, position) stays.
+cut alike in every document, wherever it stands.
+
+Single chunks are short enough to meet by chance in a large corpus.  So what is
+compared are runs of chunks that together have a least number of words; of equal
+runs, the one of the least (doc_id, position) stays.
 """
 
 from __future__ import annotations
@@ -19,21 +22,21 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .repeated_keys import part_count, repeated_keys
-from .word_hashes import SLOTS, as_texts, mixed, slices, words
+from .word_hashes import BASE, INVERSE, SLOTS, as_texts, mixed, powers, slices, words
 
 BOUNDARY_BITS = 2  # a chunk has 2**BOUNDARY_BITS words on average
 MIN_WORDS = 20
 FOUND = "text string, n_removed long, first_doc_ids array<long>, spans array<struct<start: long, end: long>>"
 
 
-def chunks(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """``(text, digest, first word, start byte, end byte)`` of every chunk, in text order.
+def chunks(texts: pa.Array) -> tuple[np.ndarray, ...]:
+    """``(text, digest, start word, stop word, start byte, end byte)`` of every chunk, in text order.
 
-    Bytes count from the start of the first text; the last chunk of a text ends with the text's last word.
+    Words and bytes count from the start of the first text; the last chunk of a text ends with the text's last word.
     """
     hashes, offsets, starts, ends = words(texts)
     if not len(hashes):
-        return (np.zeros(0, np.int64),) * 5
+        return np.zeros(0, np.int64), np.zeros(0, np.uint64), *(np.zeros(0, np.int64),) * 4
     owner = np.repeat(np.arange(len(texts)), np.diff(offsets))
     gear = np.zeros(len(hashes), np.uint64)
     for back in range(BOUNDARY_BITS):  # a word that far back has left the bits that decide
@@ -45,17 +48,58 @@ def chunks(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndar
     place = np.arange(len(hashes)) - np.repeat(start, stop - start)
     # a word's part in the digest depends on its place in the chunk
     digest = mixed(np.add.reduceat(mixed(hashes + place.astype(np.uint64) * SLOTS[0]), start) + (stop - start).astype(np.uint64))
-    return owner[start], digest, start - offsets[owner[start]], starts[start], ends[stop - 1]
+    return owner[start], digest, start, stop, starts[start], ends[stop - 1]
+
+
+def shortest_runs(owner: np.ndarray, start: np.ndarray, stop: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """``(last, first)``: where the shortest run of ``min_words`` words from each chunk on ends, and where the one up to it starts.
+
+    -1 stands for no such run within the text.  In any longer run, these runs cover every chunk.
+    """
+    last = np.searchsorted(stop, start + min_words)
+    last[np.append(owner, -1)[last] != owner] = -1
+    first = np.searchsorted(start, stop - min_words, side="right") - 1
+    first[owner[first] != owner] = -1
+    return last, first
+
+
+def run_keys(texts: pa.Array, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``(text, key, place)`` of every shortest run: place 2 i for the one from chunk i of the text on, 2 i + 1 for the one up to it."""
+    owner, digest, start, stop, _, _ = chunks(texts)
+    last, first = shortest_runs(owner, start, stop, min_words)
+    at = np.arange(len(owner))
+    onward, upward = np.flatnonzero(last >= 0), np.flatnonzero((first >= 0) & (last[first] != at))  # each run once
+    a, b = np.concatenate([onward, first[upward]]), np.concatenate([last[onward], upward])
+    sums = np.zeros(len(owner) + 1, np.uint64)
+    np.cumsum(digest * powers(BASE, len(owner) + 1)[:-1], out=sums[1:])
+    place = 2 * (at - np.searchsorted(owner, owner))
+    return owner[a], mixed((sums[b + 1] - sums[a]) * powers(INVERSE, len(owner) + 1)[a]), np.concatenate([place[onward], place[upward] + 1])
 
 
-def repeated_spans(first_words: np.ndarray, n_words: int, repeated: np.ndarray, min_words: int) -> list[tuple[int, int]]:
-    """Ranges of chunks, each an unbroken run of ``repeated`` chunks with ``min_words`` words or more."""
-    flags = np.zeros(len(first_words) + 2, np.int8)
-    flags[repeated + 1] = 1
-    edges = np.diff(flags)
-    bounds = np.append(first_words, n_words)
-    return [(a, b) for a, b in zip(np.flatnonzero(edges == 1), np.flatnonzero(edges == -1), strict=True)
-            if bounds[b] - bounds[a] >= min_words]
+def covered(n: int, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """Ranges ``(a, b)`` of the ``n`` chunks that lie in any of the runs from ``first`` to ``last``; b is not in the range."""
+    inside = np.cumsum(np.bincount(first, minlength=n + 1) - np.bincount(last + 1, minlength=n + 1)) > 0
+    return np.flatnonzero(np.diff(inside, prepend=False)).reshape(-1, 2)
+
+
+def repeated_runs(last: np.ndarray, first: np.ndarray, places: np.ndarray, first_places: np.ndarray, first_ids: np.ndarray, doc_id: int) -> tuple[np.ndarray, np.ndarray]:
+    """``(ranges, sources)``: chunks of a text to remove, and the documents that hold them.
+
+    A run that overlaps its own earlier copy, as in one word said again and again,
+    is no repeat unless another document holds that copy.
+    """
+    def ends(places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        at, onward = np.minimum(places // 2, len(last) - 1), places % 2 == 0
+        return np.where(onward, at, first[at]), np.where(onward, last[at], at)
+
+    there = places // 2 < len(last)
+    places, first_places, first_ids = places[there], first_places[there], first_ids[there]
+    if not len(places):
+        return np.zeros((0, 2), np.int64), first_ids
+    (a, b), own = ends(places), first_ids == doc_id
+    again = ~own | (ends(first_places)[1] < a) | np.isin(first_places, places[~own])
+    again &= (a >= 0) & (b >= 0)
+    return covered(len(last), a[again], b[again]), np.unique(first_ids[again])
 
 
 def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, keep: Sequence[str] = ()) -> DataFrame:
@@ -64,27 +108,22 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, keep:
     Columns of ``docs`` named in ``keep`` come with them.
 
     ``spans`` has the start and the end, in code points of the old text, of each
-    removed passage: a run of chunks of at least ``min_words`` words that all
-    occurred before, in a document with a smaller id or earlier in the same one.
+    removed passage.  Each removed word lies in at least ``min_words`` words that stand
+    in the same order in one document with a smaller id or earlier in the same one.
     A passage of over 50 words that repeats is found but for about one in
     500 unlucky cuts, and up to a few words at its ends stay.  ``first_doc_ids``
-    lists documents that hold the removed chunks, ``n_removed`` counts removed
+    lists documents that hold the removed words, ``n_removed`` counts removed
     code points, and ``text`` is what remains.  A document without repeats keeps
     its text and has empty lists; null text stays null.  Rows without an id keep
     their text and are no source of repeats.  If rows repeat an id, a passage that
     repeats in one of them is looked for at the same place in the others too.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
-
-    def make(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        owner, digest, _, _, _ = chunks(column)
-        return owner, digest.view(np.uint64), np.arange(len(owner)) - np.searchsorted(owner, owner)
-
-    found = (repeated_keys(texts.where("id is not null"), make, part_count(docs, "text"))
-             .groupBy("id").agg(F.collect_list(F.struct("place", "first_id")).alias("repeats")))
+    found = (repeated_keys(texts.where("id is not null"), lambda column: run_keys(column, min_words), part_count(docs, "text"))
+             .groupBy("id").agg(F.collect_list(F.struct("place", "first_id", "first_place")).alias("repeats")))
     whole = docs.select(F.col("doc_id").cast("long").alias("id"), "text", F.struct(F.lit(1).alias("row"), *keep).alias("rest"))
     joined = whole.join(found, "id", "left").select(
-        "id", "text", "rest", F.col("repeats.place").alias("places"), F.col("repeats.first_id").alias("first_ids"))
+        "id", "text", "rest", F.col("repeats.place").alias("places"), F.col("repeats.first_id").alias("first_ids"), F.col("repeats.first_place").alias("first_places"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -92,21 +131,19 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, keep:
             for low, high in slices(every_text):
                 part = batch.slice(low, high - low)
                 texts, out = every_text[low:high], []
-                owner, _, first_words, starts, ends = chunks(texts)
+                owner, _, start_word, stop_word, starts, ends = chunks(texts)
+                last, first = shortest_runs(owner, start_word, stop_word, min_words)
                 bounds = np.searchsorted(owner, np.arange(len(texts) + 1))
                 base = int(np.frombuffer(texts.buffers()[1], np.int64)[texts.offset])
                 at_text = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1] - base
-                counts = np.diff(words(texts)[1]) if any(x.is_valid for x in part.column("places")) else None
-                for i, (text, places, first_ids) in enumerate(zip(part.column("text"), part.column("places"), part.column("first_ids"), strict=True)):
+                columns = (part.column(c) for c in ("id", "text", "places", "first_ids", "first_places"))
+                for i, (doc, text, places, first_ids, first_places) in enumerate(zip(*columns, strict=True)):
                     if not places.is_valid or not text.is_valid:
                         out.append((text.as_py(), 0, [], []))
                         continue
                     a, b = bounds[i], bounds[i + 1]
-                    place, first = places.values.to_numpy(), first_ids.values.to_numpy()
-                    inside = place < b - a
-                    place, first = place[inside], first[inside]
-                    runs = repeated_spans(first_words[a:b], int(counts[i]), place, min_words)
-                    if not runs:
+                    runs, sources = repeated_runs(last[a:b] - a, first[a:b] - a, places.values.to_numpy(), first_places.values.to_numpy(), first_ids.values.to_numpy(), doc.as_py())
+                    if not len(runs):
                         out.append((text.as_py(), 0, [], []))
                         continue
                     raw = text.as_py().encode()
@@ -118,8 +155,7 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, keep:
                         spans.append({"start": chars + len(before), "end": chars + len(before) + len(gone)})
                         chars, done = spans[-1]["end"], end
                     kept.append(raw[done:].decode())
-                    removed = np.isin(place, np.concatenate([np.arange(x, y) for x, y in runs]))
-                    out.append(("".join(kept), sum(s["end"] - s["start"] for s in spans), np.unique(first[removed]).tolist(), spans))
+                    out.append(("".join(kept), sum(s["end"] - s["start"] for s in spans), sources.tolist(), spans))
                 kinds = [pa.string(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))]
                 yield pa.record_batch([part.column("id"), part.column("rest"), *(pa.array(c, type=t) for c, t in zip(zip(*out, strict=True), kinds, strict=True))],
                                       names=["doc_id", "rest", "text", "n_removed", "first_doc_ids", "spans"])
