@@ -2,9 +2,9 @@
 
 A gear rolling hash runs over the words of a text: each step shifts the hash
 left by one bit and adds a random number that belongs to the word.  A chunk
-ends wherever the lowest bits are zero.  Those depend only on the last few
-words, so an insertion moves no boundary further on, and a shared passage is
-cut alike in every document, wherever it stands.
+ends at the least hash of every seven words in a row, so none is longer.  That
+depends only on the words nearby, so an insertion moves no boundary further on,
+and a shared passage is cut alike in every document, wherever it stands.
 
 Single chunks are short enough to meet by chance in a large corpus.  So what is
 compared are runs of chunks that together have a least number of words; of equal
@@ -24,11 +24,33 @@ from pyspark.sql import types as T
 from .repeated_keys import part_count, repeated_keys
 from .word_hashes import BASE, INVERSE, SLOTS, as_texts, mixed, powers, slices, words
 
-BOUNDARY_BITS = 2  # a chunk has 2**BOUNDARY_BITS words on average
+NEAR = 7  # the most words in a chunk; the average is (NEAR + 1) / 2
 MIN_WORDS = 20
 FOUND = "text string, n_removed long, first_doc_ids array<long>, spans array<struct<start: long, end: long>>"
 
 
+def chunk_ends(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Whether each word ends a chunk: as the first of the least in some ``NEAR`` words in a row, or as the last of its text."""
+    counts = np.diff(offsets)
+    at = np.arange(len(hashes)) + np.repeat(np.arange(len(counts)), counts) + 1
+    word = np.zeros(len(hashes) + len(counts) + 1, np.uint64)
+    word[at] = hashes
+    gear = np.zeros_like(word)  # with a zero between texts, less than any word has, so that no stretch of words crosses it
+    gear[at] = word[at] + (word[at - 1] << np.uint64(1)) | np.uint64(1)
+    reach = np.zeros(len(gear), np.int8)  # words around that are not less
+    left, right = np.ones(len(gear), bool), np.ones(len(gear), bool)
+    for k in range(1, NEAR):
+        left[k:] &= gear[:-k] > gear[k:]
+        left[:k] = False
+        right[:-k] &= gear[k:] >= gear[:-k]
+        right[-k:] = False
+        reach += left
+        reach += right
+    last = reach[at] >= NEAR - 1
+    last[offsets[1:][counts > 0] - 1] = True
+    return last
+
+
 def chunks(texts: pa.Array) -> tuple[np.ndarray, ...]:
     """``(text, digest, start word, stop word, start byte, end byte)`` of every chunk, in text order.
 
@@ -38,12 +60,7 @@ def chunks(texts: pa.Array) -> tuple[np.ndarray, ...]:
     if not len(hashes):
         return np.zeros(0, np.int64), np.zeros(0, np.uint64), *(np.zeros(0, np.int64),) * 4
     owner = np.repeat(np.arange(len(texts)), np.diff(offsets))
-    gear = np.zeros(len(hashes), np.uint64)
-    for back in range(BOUNDARY_BITS):  # a word that far back has left the bits that decide
-        gear[back:] += hashes[:len(hashes) - back] << np.uint64(back)
-    last = (gear & np.uint64(2**BOUNDARY_BITS - 1)) == 0
-    last[offsets[1:][np.diff(offsets) > 0] - 1] = True
-    stop = np.flatnonzero(last) + 1
+    stop = np.flatnonzero(chunk_ends(hashes, offsets)) + 1
     start = np.concatenate([[0], stop[:-1]])
     place = np.arange(len(hashes)) - np.repeat(start, stop - start)
     # a word's part in the digest depends on its place in the chunk
@@ -110,8 +127,8 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, keep:
     ``spans`` has the start and the end, in code points of the old text, of each
     removed passage.  Each removed word lies in at least ``min_words`` words that stand
     in the same order in one document with a smaller id or earlier in the same one.
-    A passage of over 50 words that repeats is found but for about one in
-    500 unlucky cuts, and up to a few words at its ends stay.  ``first_doc_ids``
+    With the default, every passage of over 50 words that repeats is found, and at
+    most 14 words at each of its ends stay.  ``first_doc_ids``
     lists documents that hold the removed words, ``n_removed`` counts removed
     code points, and ``text`` is what remains.  A document without repeats keeps
     its text and has empty lists; null text stays null.  Rows without an id keep
