@@ -21,12 +21,13 @@ from gaugeline.session import run_dir
 
 
 def known_language(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Keep documents whose language can be told; a missing ``lang`` is filled in.
+    """Keep documents with letters; a missing ``lang`` is filled in if any row has one to learn from.
 
     Null texts and texts without letters go.  All other rows stay.
     """
-    found = add_languages(docs, learn_languages(docs)).where(F.col("lang_pred") != UNKNOWN)
-    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    told = F.col("lang_pred") != UNKNOWN
+    found = add_languages(docs, learn_languages(docs)).where(told | F.col("text").rlike(r"\p{L}"))
+    return found.withColumn("lang", F.coalesce("lang", F.when(told, F.col("lang_pred")))).select(docs.columns)
 
 
 def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:

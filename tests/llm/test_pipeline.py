@@ -23,3 +23,9 @@ def test_stages_keep_clean_documents_and_columns(spark):
     clean = {*range(60), 100, 104}
     assert kept == [clean | {101}, clean, clean, clean, clean]
     assert docs.count() > len(clean)  # the mix repeats some
+
+
+def test_unlabelled_documents_stay(spark):
+    rows = [(1, "ka lo mi", None), (2, "один два", None), (3, "123 !!", None), (4, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert sorted(map(tuple, corpus_pipeline.known_language(spark, docs, "").collect())) == rows[:2]
