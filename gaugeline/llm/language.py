@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-SAMPLE_DOCS = 10_000
+SAMPLE_DOCS = 10_000  # of each language
 KNOWN_WORDS = 30_000
 LONGEST = 5
 UNKNOWN = "und"
@@ -77,14 +77,15 @@ class LanguageModel:
 def learn_languages(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS, known_words: int = KNOWN_WORDS) -> LanguageModel:
     """Learn from the rows of ``labelled`` (doc_id, text, lang) that have a text and a language.
 
-    About ``sample_docs`` documents are used at most, those whose hashed text is
-    smallest, so a rerun learns the same.  The model keeps the ``known_words``
+    A language with up to ``sample_docs`` documents is learned from all of them, any
+    other from about so many, those whose hashed text is smallest, so a rerun learns
+    the same and rare languages keep their place as the table grows.  The model keeps the ``known_words``
     most frequent words of each language and n-grams of those words, which
     bounds its size whatever the corpus.
     """
     usable = labelled.where("lang is not null and text is not null").select("lang", "text")
-    share = min(1.0, sample_docs / max(usable.count(), 1))
-    sample = usable.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
+    sizes = usable.groupBy("lang").agg(F.count("*").alias("docs"))
+    sample = usable.join(F.broadcast(sizes), "lang").where(F.pmod(F.xxhash64("text"), F.lit(10**12)) / 10**12 * F.col("docs") < sample_docs)
     tokens = sample.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"), 1)).alias("word"))
     counts = tokens.where("length(word) <= 100").groupBy("lang", "word").agg(F.count("*").alias("n"))
     order = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))
