@@ -23,7 +23,8 @@ SAMPLE_DOCS = 10_000  # of each language
 KNOWN_WORDS = 30_000
 LONGEST = 5
 UNKNOWN = "und"
-WORD = re.compile(r"[^\W\d_]+")
+LONGEST_WORD = 100  # letters; a longer run, as in scripts without blanks, counts as several words
+WORD = re.compile(rf"[^\W\d_]{{1,{LONGEST_WORD}}}")
 CACHED_WORDS = 100_000
 
 
@@ -45,7 +46,7 @@ class LanguageModel:
         if found is None:
             if len(self.seen) >= CACHED_WORDS:
                 self.seen.clear()
-            found = self.seen[word] = self.backoff(f"<{word[:200]}>" if len(word) <= 200 else f"<{word[:100]}{word[-100:]}>")
+            found = self.seen[word] = self.backoff(f"<{word}>")
         return found
 
     def backoff(self, marked: str) -> np.ndarray:
@@ -86,8 +87,8 @@ def learn_languages(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS, known_w
     usable = labelled.where("lang is not null and text is not null").select("lang", "text")
     sizes = usable.groupBy("lang").agg(F.count("*").alias("docs"))
     sample = usable.join(F.broadcast(sizes), "lang").where(F.pmod(F.xxhash64("text"), F.lit(10**12)) / 10**12 * F.col("docs") < sample_docs)
-    tokens = sample.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"), 1)).alias("word"))
-    counts = tokens.where("length(word) <= 100").groupBy("lang", "word").agg(F.count("*").alias("n"))
+    tokens = sample.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(rf"(\p{{L}}{{1,{LONGEST_WORD}}})"), 1)).alias("word"))
+    counts = tokens.groupBy("lang", "word").agg(F.count("*").alias("n"))
     order = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))
     rows = counts.withColumn("place", order).where(F.col("place") <= known_words).select("lang", "word", "n").collect()
     languages = sorted({r.lang for r in rows})
