@@ -21,6 +21,7 @@ from pyspark.sql.window import Window
 
 MAX_GROUPS = 50_000
 BUCKETS = 1024
+LONG_SHARE = 100  # a document of more than one part in so many of its group's words is placed by size
 
 
 def share_out(sizes: Mapping[str | None, int], weights: Mapping[str | None, float], total: float, most: float) -> dict[str | None, float]:
@@ -103,6 +104,23 @@ def count_words(text: str) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
 
 
+def long_ones_placed(rows: DataFrame, plan: DataFrame) -> DataFrame:
+    """``rows`` with the ``bucket`` of each long document set: before all others if it fits what its group has to fill, else after them.
+
+    A group has under LONG_SHARE long documents; the longest is tried first.
+    """
+    sized = rows.join(F.broadcast(plan.select("group", "total", "wanted")), "group")
+    long = F.col("size") * LONG_SHARE > F.col("total")
+    names = [c for c in rows.columns if c not in ("group", "bucket")]
+    found = sized.where(long).groupBy("group", (F.col("wanted") % F.col("total")).alias("room")).agg(
+        F.reverse(F.array_sort(F.collect_list(F.struct("size", "turn", *(c for c in names if c not in ("size", "turn")))))).alias("docs"))
+    fits = F.expr("""aggregate(docs, struct(room as room, cast(array() as array<boolean>) as fits),
+        (a, d) -> struct(if(d.size <= a.room, a.room - d.size, a.room) as room, concat(a.fits, array(d.size <= a.room)) as fits), a -> a.fits)""")
+    placed = found.select("group", F.explode(F.arrays_zip("docs", fits.alias("fits"))).alias("x")).select(
+        "group", *(F.col("x.docs")[c].alias(c) for c in names), F.when(F.col("x.fits"), -1).otherwise(BUCKETS).cast("long").alias("bucket"))
+    return sized.where(~long).select(rows.columns).unionByName(placed)
+
+
 def mix_to_targets(docs: DataFrame, targets: Mapping[str | None, float], repeats: int = 2, seed: int = 0) -> DataFrame:
     """``(doc_id, sources, size, copies, taken, mixed_as)`` for every row of ``docs`` (doc_id, sources, size).
 
@@ -110,7 +128,8 @@ def mix_to_targets(docs: DataFrame, targets: Mapping[str | None, float], repeats
     words.  ``copies`` says how often the mix holds the document, at most
     ``repeats`` times, ``taken`` is copies times size, and ``mixed_as`` names
     the source that the first copy counts for.  Which documents are repeated or
-    left out depends only on doc_id and ``seed``, so reruns agree.  A null size
+    left out depends only on doc_id, size and ``seed``, so reruns agree: long
+    documents that fit are placed first, the others fill the rest.  A null size
     counts as 0; an empty or null array belongs to no source and is not taken.
     Each group's taken words differ from what the flow gives it by less than a
     document.  More than 50,000 different sets of sources raise an error.
@@ -129,6 +148,8 @@ def mix_to_targets(docs: DataFrame, targets: Mapping[str | None, float], repeats
     rows = rows.select("*", F.xxhash64(key).alias("group"), F.xxhash64("doc_id", F.lit(seed)).alias("turn"))
     rows = rows.withColumn("bucket", F.shiftrightunsigned("turn", 64 - BUCKETS.bit_length() + 1))
 
+    rows = long_ones_placed(rows, plan)
+
     # A document's place in the seeded order of its group, in words: buckets before its own, then its place in the bucket.
     buckets = rows.groupBy("group", "bucket").agg(F.sum("size").alias("n"))
     earlier = Window.partitionBy("group").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
