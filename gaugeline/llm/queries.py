@@ -19,6 +19,8 @@ from .html_text import extract_main_text
 from .language import add_languages, learn_languages
 from .licenses import scan_licenses
 from .mixing import count_words, mix_to_targets, share_out
+from .phrases import collocations
+from .repeated_bytes import remove_repeated_bytes
 from .repeated_passages import remove_repeated_passages
 from .shingle_join import shingle_components
 from .token_files import read_token_files, token_positions, write_token_files
@@ -119,3 +121,14 @@ def document_languages(spark: SparkSession, base: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, base: str) -> DataFrame:
     """Groups of documents that share three quarters of their five-word shingles."""
     return shingle_components(read(spark, base, "documents"), run_dir(spark, "shingles"))
+
+
+def phrase_collocations(spark: SparkSession, base: str) -> DataFrame:
+    """The 2,000 strongest collocations of each language of the documents."""
+    return collocations(read(spark, base, "documents"), run_dir(spark, "phrases"))
+
+
+def repeated_byte_strings(spark: SparkSession, base: str) -> DataFrame:
+    """What remains of every document without the strings of 400 bytes that the corpus holds more than once."""
+    left = remove_repeated_bytes(read(spark, base, "documents"), run_dir(spark, "repeated-bytes"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -53,16 +53,17 @@ def as_texts(column: pa.Array | pa.ChunkedArray) -> pa.Array:
     return column.cast(pa.large_string()).fill_null("")
 
 
-def words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def words(texts: pa.Array, gaps: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """``(hashes, offsets, starts, ends)``: the words of text i are those from offsets[i] to offsets[i + 1].
 
     ``starts`` and ``ends`` are byte positions in the texts joined together.
+    ``gaps`` tells for each byte value whether it parts words.
     """
     bounds = np.frombuffer(texts.buffers()[1], dtype=np.int64)[texts.offset:texts.offset + len(texts) + 1]
     first, last = int(bounds[0]), int(bounds[-1])
     data = np.frombuffer(texts.buffers()[2] or b"", dtype=np.uint8)[first:last]
     bounds = bounds - first
-    inside = ~SPACE[data]
+    inside = ~gaps[data]
     edge = np.zeros(len(data) + 1, dtype=bool)
     edge[bounds] = True
     opens = inside.copy()
