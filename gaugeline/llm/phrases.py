@@ -8,7 +8,7 @@ has met every shard once.  So lengths overlap: pairs are counted while words
 still are, and few scans serve late starters alone.
 
 Tasks know which phrases have reached the threshold, and when, from a table of
-fixed size with one byte for each hash value.  Two phrases may share a byte;
+fixed size with one byte for each hash value, of which they are sent the set ones.  Two phrases may share a byte;
 the rarer one's extensions are then counted as well, for a full cycle like all
 others, so every count kept is exact.
 """
@@ -40,6 +40,18 @@ COUNTS = "part int, active boolean, keys binary, starts binary, counts binary, r
 SHARE, PER_CENT = 2_000_000, 80
 
 
+def sparse(since: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The table's set entries, which is what tasks are sent."""
+    places = np.flatnonzero(since < NEVER).astype(np.uint32)
+    return places, since[places]
+
+
+def dense(entries: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    since = np.full(1 << TABLE_BITS, NEVER, dtype=np.uint8)
+    since[entries[0]] = entries[1]
+    return since
+
+
 def place(keys: np.ndarray) -> np.ndarray:
     return keys >> np.uint64(64 - TABLE_BITS)
 
@@ -111,10 +123,10 @@ def count_shard(texts: DataFrame, step: int, shards: int, longest: int, parts: i
             return pa.record_batch([pa.array(c, type=t) for c, t in zip(zip(*rows, strict=True), kinds, strict=True)],
                                    names=["part", "active", "keys", "starts", "counts", "reached", "reached_longest"])
 
-        held, size = [], 0
+        held, size, since = [], 0, dense(table.value)
         for batch in batches:
             for _, _, hashes, pieces, *_ in read_words(batch):
-                for _, _, keys, starts in phrase_keys(hashes, pieces, table.value, longest):
+                for _, _, keys, starts in phrase_keys(hashes, pieces, since, longest):
                     now = step < starts.astype(np.int64) + shards
                     if now.any():
                         held.append(summed(keys[now], starts[now], np.ones(int(now.sum()), dtype=np.int64)))
@@ -157,15 +169,15 @@ def describe(texts: DataFrame, longest: int, table) -> DataFrame:
     schema = "key long, lang string, phrase string, words long"
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros(0, dtype=np.uint64)
+        seen, since = np.zeros(0, dtype=np.uint64), dense(table.value)
         for batch in batches:
             langs = batch.column("lang")
             for start, stop, hashes, pieces, begins, ends, some in read_words(batch):
                 row = np.searchsorted(np.cumsum(_word_counts(some, begins)), np.arange(len(begins)), side="right")
                 data = _lowered(some)
                 rows = [(None, name, None, n) for name, n in _per_language(langs[start:stop], row)]
-                for length, at, keys, _ in phrase_keys(hashes, pieces, table.value, longest):
-                    wanted = table.value[place(keys)] < NEVER
+                for length, at, keys, _ in phrase_keys(hashes, pieces, since, longest):
+                    wanted = since[place(keys)] < NEVER
                     keys, first = np.unique(keys[wanted], return_index=True)
                     new = ~np.isin(keys, seen, assume_unique=True)
                     for key, i in zip(keys[new].view(np.int64).tolist(), at[wanted][first[new]].tolist(), strict=True):
@@ -210,10 +222,9 @@ def frequent_phrases(docs: DataFrame, folder: str, least: int = LEAST, longest:
     since = np.full(1 << TABLE_BITS, NEVER, dtype=np.uint8)
     step, last_change, state, done = 0, 0, None, []
     while step <= last_change + shards:
-        table = spark.sparkContext.broadcast(since)
+        table = spark.sparkContext.broadcast(sparse(since))
         counts = count_shard(texts.where(F.col("shard") == step % shards).drop("shard"), step, shards, longest, parts, table)
         state = materialize(add_up(counts if state is None else state.unionByName(counts), step, shards, least, longest), f"{folder}/scan-{step}")
-        since = since.copy()
         for row in state.select("reached", "reached_longest").toLocalIterator():
             for places, extends in ((row.reached, True), (row.reached_longest, False)):
                 places = np.frombuffer(places, dtype=np.uint32)
@@ -223,7 +234,7 @@ def frequent_phrases(docs: DataFrame, folder: str, least: int = LEAST, longest:
                     last_change = step
         done.append(state.where("not active").select("keys", "counts"))
         state = state.where("active")
-        table.unpersist()
+        table.destroy()
         step += 1
     counted = done[0]
     for more in done[1:]:
@@ -234,7 +245,7 @@ def frequent_phrases(docs: DataFrame, folder: str, least: int = LEAST, longest:
             for keys, counts in zip(batch.column("keys"), batch.column("counts"), strict=True):
                 yield pa.record_batch([pa.array(np.frombuffer(x.as_buffer(), dtype=np.int64)) for x in (keys, counts)], names=["key", "f"])
 
-    wording = materialize(describe(texts.drop("shard"), longest, spark.sparkContext.broadcast(since)), f"{folder}/wording")
+    wording = materialize(describe(texts.drop("shard"), longest, spark.sparkContext.broadcast(sparse(since))), f"{folder}/wording")
     phrases = wording.where("phrase is not null").groupBy("key").agg(F.min("lang").alias("lang"), F.min("phrase").alias("phrase"))
     length = (F.col("key").bitwiseAND(F.lit(7)) + 1).cast("int")
     found = counted.mapInArrow(unpack, "key long, f long").join(phrases, "key").select("lang", "phrase", length.alias("length"), "f")
