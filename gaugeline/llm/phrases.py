@@ -35,7 +35,7 @@ GAPS[[0x20, 0x09]] = True
 LEAST, LONGEST, SHARDS = 30, 4, 4
 TABLE_BITS = 24  # one byte for each of 2**24 hash values: 16 MB
 NEVER = 255
-TALLY_KEYS = 1 << 22
+TALLY_KEYS = 1 << 21
 COUNTS = "part int, active boolean, keys binary, starts binary, counts binary, reached binary, reached_longest binary"
 SHARE, PER_CENT = 2_000_000, 80
 
