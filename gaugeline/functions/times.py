@@ -6,9 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A full ISO 8601 date and time, optional fraction, optional Z or +hh:mm offset.
-ISO_DATETIME = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?$"
+ISO_DATETIME = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?\z"
 
-ISO_MILLIS_Z = "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"
 LOCAL_MICROS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 MICROS_PER_DAY = 86_400_000_000
@@ -37,8 +36,14 @@ def parse_event_time(text: Column, source_zone: str = "UTC") -> Column:
 
 
 def iso_millis(ts: Column) -> Column:
-    """UTC text with milliseconds and a Z suffix, as stored in document ids."""
-    return F.date_format(ts, ISO_MILLIS_Z)
+    """UTC text with milliseconds and a Z suffix, as stored in document ids, whatever the session zone."""
+    millis = F.pmod(F.unix_millis(ts), F.lit(86_400_000))
+
+    def digits(unit: int, base: int, width: int) -> Column:
+        return F.lpad(F.pmod(F.floor(millis / unit), F.lit(base)).cast("string"), width, "0")
+
+    return F.concat(utc_date(ts).cast("string"), F.lit("T"), digits(3_600_000, 24, 2), F.lit(":"), digits(60_000, 60, 2), F.lit(":"),
+                    digits(1_000, 60, 2), F.lit("."), digits(1, 1_000, 3), F.lit("Z"))
 
 
 def local_micros(ts: Column, zone: str) -> Column:

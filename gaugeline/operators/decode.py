@@ -21,7 +21,8 @@ from ..functions import json_fields as J
 from ..functions.times import parse_event_time
 from .routing import route_of
 
-JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": schemas.CORRUPT, "allowSingleQuotes": "false"}
+JSON_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
+END = "_end_of_payload"
 
 READING_COLUMNS = ["sensor_id", "sensor_name", "sensor_value", "sensor_timestamp"]
 
@@ -32,19 +33,23 @@ def utf8_text(payload: Column) -> Column:
 
 
 def one_object(text: Column, schema: T.StructType) -> Column:
-    """``text`` parsed as exactly one JSON object: ``p`` holds it, and ``end`` is 1 if nothing else follows.
+    """``text`` parsed as exactly one JSON object, else null.
 
-    The parser by itself stops after the first object, so the text is read as a field with another one behind it.
+    The parser by itself stops after the first object.  So the text is read as
+    the first entry of a list whose last entry holds a hash of the text: only a
+    single object gives a list of two that ends with this hash.
     """
     fields = [f for f in schema.fields if f.name != schemas.CORRUPT]
-    wrapped = T.StructType([T.StructField("p", T.StructType(fields)), T.StructField("end", T.IntegerType()),
-                            T.StructField(schemas.CORRUPT, T.StringType())])
-    return F.from_json(F.concat(F.lit('{"p":'), text, F.lit(',"end":1}')), wrapped, JSON_OPTIONS)
+    entries = T.ArrayType(T.StructType([*fields, T.StructField(END, T.LongType())]))
+    hashed = F.xxhash64(text)
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"{END}":'), hashed.cast("string"), F.lit("}]")), entries, JSON_OPTIONS)
+    return F.struct(listed.alias("list"), hashed.alias("hash"))
 
 
-def _is_object(parsed: str) -> Column:
-    return F.coalesce(F.col(f"{parsed}.p").isNotNull() & (F.col(f"{parsed}.end") == 1)
-                      & F.col(f"{parsed}.{schemas.CORRUPT}").isNull(), F.lit(False))
+def _object(parsed: str) -> Column:
+    entries = F.col(f"{parsed}.list")
+    alone = (F.size(entries) == 2) & (F.get(entries, F.lit(1))[END] == F.col(f"{parsed}.hash"))
+    return F.when(alone, F.get(entries, F.lit(0)))
 
 
 def _error(utf8_ok: Column | None, json_ok: Column, sensor_id: Column, value: Column,
@@ -106,18 +111,19 @@ def decode_envelopes(landing: DataFrame, with_extras: bool = False) -> DataFrame
     extra = [F.from_json(text, "map<string,string>").alias("_map")] if with_extras else []
     df = landing.select("seq", "received_at", F.is_valid_utf8("payload").alias("_utf8"),
                         env.alias("_e"), *extra)
-    json_ok = _is_object("_e")
+    df = df.withColumn("_p", _object("_e"))
+    json_ok = F.col("_p").isNotNull()
     keep = ["seq", "received_at", "_utf8", "_json_ok", "message", "unit"] + (["_map"] if with_extras else [])
     # Nested fields first, then the flat fallbacks.
     df = df.select("seq", "received_at", "_utf8", json_ok.alias("_json_ok"),
-                   F.col("_e.p.message").alias("message"), F.col("_e.p.unit").alias("unit"),
+                   F.col("_p.message").alias("message"), F.col("_p.unit").alias("unit"),
                    *(["_map"] if with_extras else []),
-                   J.field("_e.p.sensor", "$.sensor_id").alias("_n_id"),
-                   J.field("_e.p.sensor", "$.sensor_value").alias("_n_value"),
-                   F.try_variant_get("_e.p.sensor", "$.sensor_name", "string").alias("_n_name"),
-                   F.try_variant_get("_e.p.sensor", "$.sensor_timestamp", "string").alias("_n_time"),
-                   F.col("_e.p.sensor_id").alias("_f_id"), F.col("_e.p.value").alias("_f_value"),
-                   F.col("_e.p.name").alias("_f_name"), F.col("_e.p.timestamp").alias("_f_time"))
+                   J.field("_p.sensor", "$.sensor_id").alias("_n_id"),
+                   J.field("_p.sensor", "$.sensor_value").alias("_n_value"),
+                   F.try_variant_get("_p.sensor", "$.sensor_name", "string").alias("_n_name"),
+                   F.try_variant_get("_p.sensor", "$.sensor_timestamp", "string").alias("_n_time"),
+                   F.col("_p.sensor_id").alias("_f_id"), F.col("_p.value").alias("_f_value"),
+                   F.col("_p.name").alias("_f_name"), F.col("_p.timestamp").alias("_f_time"))
     df = df.select(*keep,
                    J.prefer(F.col("_n_id"), F.col("_f_id")).alias("_id_v"),
                    J.prefer(F.col("_n_value"), F.col("_f_value")).alias("_value_v"),
@@ -165,12 +171,12 @@ def decode_topic_records(records: DataFrame) -> DataFrame:
     rec = one_object(text, schemas.TOPIC_VALUE)
     base = ["topic", "partition", "offset", "timestamp", "key"]
     df = records.select("topic", "partition", "offset", "timestamp",
-                        F.col("key").cast("string").alias("key"), rec.alias("_r"))
-    json_ok = _is_object("_r")
+                        F.col("key").cast("string").alias("key"), rec.alias("_r")).withColumn("_p", _object("_r"))
+    json_ok = F.col("_p").isNotNull()
     keep = [*base, "_json_ok", "message"]
-    df = df.select(*base, json_ok.alias("_json_ok"), F.col("_r.p.message").alias("message"),
-                   F.col("_r.p.sensor_id").alias("_id_v"), F.col("_r.p.sensor_value").alias("_value_v"),
-                   F.col("_r.p.sensor_name").alias("_name"), F.col("_r.p.sensor_timestamp").alias("_time"))
+    df = df.select(*base, json_ok.alias("_json_ok"), F.col("_p.message").alias("message"),
+                   F.col("_p.sensor_id").alias("_id_v"), F.col("_p.sensor_value").alias("_value_v"),
+                   F.col("_p.sensor_name").alias("_name"), F.col("_p.sensor_timestamp").alias("_time"))
     df = _typed_reading(df, "_id_v", "_value_v", "_name", "_time", keep)
     df = df.select(*keep, *READING_COLUMNS,
                    _error(None, F.col("_json_ok"), F.col("sensor_id"), F.col("sensor_value"),

@@ -8,6 +8,10 @@ greatest seq, where copies are interchangeable, so a replayed batch changes
 nothing.  Batch ids are reserved in the log before writing, and any number of
 jobs and streams may write to one store.
 
+A row with ``deleted`` set removes its document: it hides all earlier writes of
+the id until a later one.  A write may hold documents and such markers
+together, and readers see all of them at once.
+
 A document id embeds its time, so all writes of one id fall on one UTC day:
 the window that resolves ids is keyed by ``event_date`` too, and a filter on
 the day reaches the scan as a partition filter.
@@ -34,7 +38,8 @@ from ..session import list_names, path_exists, write_small_file
 from ..operators.documents import resolve_current
 from ..schemas import DOCUMENT, DOCUMENT_COLUMNS
 
-GENERATION = T.StructType([*DOCUMENT.fields, T.StructField("event_date", T.DateType())])
+STORED_COLUMNS = [*DOCUMENT_COLUMNS, "deleted", "event_date"]
+GENERATION = T.StructType([*DOCUMENT.fields, T.StructField("deleted", T.BooleanType()), T.StructField("event_date", T.DateType())])
 MANIFEST = "generation string, covered array<string>, created timestamp"
 
 
@@ -82,7 +87,9 @@ class DocumentStore:
 
         Without a ``batch_id`` the next free one is reserved.  A stream names
         its checkpoint and epoch in ``replay_key``; a replayed epoch then keeps
-        its first id.  Documents without an id are not stored.
+        its first id.  Documents without an id are not stored.  ``docs`` may
+        have a column ``deleted`` that marks documents to remove, and a column
+        ``writer`` of its own.
         """
         key = hashlib.sha256(replay_key.encode()).hexdigest()[:32] if replay_key else ""
         if batch_id is None:
@@ -95,8 +102,9 @@ class DocumentStore:
             rows = rows.withColumn("sensor_processing_timestamp",
                                    processing_ts if processing_ts is not None
                                    else F.lit(None).cast("timestamp"))
+        own = {"writer": F.lit(writer), "deleted": F.lit(False)}
         (rows.where(F.col("doc_id").isNotNull())
-         .withColumn("writer", F.lit(writer))
+         .withColumns({c: v for c, v in own.items() if c not in rows.columns})
          .withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
          .withColumn("event_date", utc_date(F.col("sensor_timestamp")))
          .select(*[f.name for f in GENERATION.fields])
@@ -115,7 +123,11 @@ class DocumentStore:
             return None
         paths = [f"{self.batches_path}/write={i}" for i in write_ids]
         return (self.spark.read.schema(GENERATION).option("basePath", self.batches_path).parquet(*paths)
-                .select(*DOCUMENT_COLUMNS, "event_date"))
+                .select(*STORED_COLUMNS))
+
+    def _read_history(self) -> DataFrame:
+        return (self.spark.read.schema(DOCUMENT).parquet(self.history)
+                .withColumns({"deleted": F.lit(False), "event_date": utc_date(F.col("sensor_timestamp"))}))
 
     def writes(self, days: tuple[datetime, datetime] | None = None) -> DataFrame:
         """All live write rows, with their ``event_date``.
@@ -139,8 +151,7 @@ class DocumentStore:
         if manifest is not None:
             parts.append(on_days(self.spark.read.schema(GENERATION).parquet(manifest["generation"]), True))
         elif self.history is not None:
-            hist = on_days(self.spark.read.schema(DOCUMENT).parquet(self.history), False)
-            parts.append(hist.withColumn("event_date", utc_date(F.col("sensor_timestamp"))))
+            parts.append(on_days(self._read_history(), False))
         batches = self._read_writes(self._live_writes(list(manifest["covered"]) if manifest is not None else []))
         if batches is not None:
             parts.append(on_days(batches, True))
@@ -152,10 +163,14 @@ class DocumentStore:
         return out
 
     def current(self, with_date: bool = False) -> DataFrame:
-        """The last write of every document id."""
-        cur = resolve_current(self.writes(), partition_cols=("event_date",))
+        """The last write of every document id that is not deleted."""
+        cur = self._standing(self.writes())
         return cur if with_date else cur.drop("event_date")
 
+    @staticmethod
+    def _standing(writes: DataFrame) -> DataFrame:
+        return resolve_current(writes, partition_cols=("event_date",)).where(~F.col("deleted")).drop("deleted")
+
     def scan(self, sensor_ids: list[str], start: datetime, end: datetime) -> DataFrame:
         """Current documents of ``sensor_ids`` with ``start <= sensor_timestamp < end``.
 
@@ -164,7 +179,7 @@ class DocumentStore:
         """
         lo = F.lit(start).cast("timestamp")
         hi = F.lit(end).cast("timestamp")
-        cur = resolve_current(self.writes(days=(start, end)), partition_cols=("event_date",))
+        cur = self._standing(self.writes(days=(start, end)))
         return (cur.where(F.col("sensor_id").isin(list(sensor_ids))
                           & (F.col("sensor_timestamp") >= lo) & (F.col("sensor_timestamp") < hi))
                 .drop("event_date"))
@@ -191,8 +206,10 @@ class DocumentStore:
         """Rewrite the live files as one row per doc_id, partitioned by day.
 
         The log is read first, and exactly the writes complete by then are
-        folded in, so one that ends while compaction runs stays live.
+        folded in, so one that ends while compaction runs stays live.  Deletion
+        markers go, unless a write is still open that they may have to hide.
         """
+        log = self._log_entries("begun")
         manifest = self._manifest()
         covered = list(manifest["covered"]) if manifest is not None else []
         fresh = self._live_writes(covered)
@@ -201,8 +218,7 @@ class DocumentStore:
         if manifest is not None:
             base = self.spark.read.schema(GENERATION).parquet(manifest["generation"])
         elif self.history is not None:
-            base = (self.spark.read.schema(DOCUMENT).parquet(self.history)
-                    .withColumn("event_date", utc_date(F.col("sensor_timestamp"))))
+            base = self._read_history()
         live = self._read_writes(fresh)
         parts = [p for p in (base, live) if p is not None]
         if not parts:
@@ -211,8 +227,10 @@ class DocumentStore:
         for p in parts[1:]:
             writes = writes.unionByName(p)
         generation = f"{self.root}/generations/g-{uuid.uuid4().hex[:12]}"
-        (resolve_current(writes, partition_cols=("event_date",))
-         .select(*DOCUMENT_COLUMNS, "event_date")
+        open_writes = {i for w, _, i, _ in log if w != "history"} - set(covered)
+        last = resolve_current(writes, partition_cols=("event_date",))
+        ((last if open_writes else last.where(~F.col("deleted")))
+         .select(*STORED_COLUMNS)
          .hint("rebalance", "event_date")
          .write.partitionBy("event_date").parquet(generation))
         entry = self.spark.createDataFrame(

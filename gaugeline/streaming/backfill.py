@@ -16,6 +16,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.times import utc_date
 from ..operators import decode
@@ -49,7 +50,7 @@ class WindowRollupTable:
 
     def _all_readings(self) -> DataFrame:
         readings = self.spark.read.schema(f"{READING}, day date, batch_id long").parquet(self.readings_path)
-        return drop_replays(readings, ["seq"])
+        return drop_replays(readings, ["day", "seq"])  # with the day, a filter on it reaches the scan
 
     def apply(self, readings: DataFrame, batch_id: int) -> None:
         """Add readings as batch ``batch_id`` and recompute the windows they touch."""
@@ -77,7 +78,8 @@ def backfill(spark: SparkSession, landing: DataFrame, table: WindowRollupTable,
 
 
 def continue_as_stream(spark: SparkSession, landing_dir: str, table: WindowRollupTable, checkpoint: str,
-                       first_batch_id: int = 1, files_per_batch: int = FILES_PER_BATCH) -> None:
+                       first_batch_id: int = 1, files_per_batch: int = FILES_PER_BATCH,
+                       trigger: dict | None = None) -> StreamingQuery:
     """Roll up further landed events as a stream, each micro-batch after the backfill."""
     events = source(spark, landing_dir, "landing_event", files_per_batch)
     readings = topic_routed(decode.canonical_readings(events))
@@ -85,4 +87,4 @@ def continue_as_stream(spark: SparkSession, landing_dir: str, table: WindowRollu
     def step(df: DataFrame, epoch: int) -> None:
         table.apply(df, first_batch_id + epoch)
 
-    run(readings.writeStream.foreachBatch(each_batch(step)), checkpoint)
+    return run(readings.writeStream.foreachBatch(each_batch(step)), checkpoint, trigger)

@@ -13,6 +13,8 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ..settings import FILES_PER_BATCH
@@ -21,7 +23,7 @@ from .common import run, source
 # Ship this module's state function by value, so executors need not install the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-OUTPUT = "seq long, device_id long, value double, source_timestamp timestamp"
+OUTPUT = "seq long, device_id long, value double, source_timestamp timestamp, missing boolean"
 STATE = "last_seq long, last_value double, last_is_null boolean"
 
 
@@ -36,28 +38,32 @@ def _changes(key, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator
         return
     pdf = pdf.sort_values("seq", kind="stable").reset_index(drop=True)
     values = pdf["value"]
-    cur_null = values.isna()
+    cur_null = pdf["missing"]
     prev = values.shift(1)
     prev_null = cur_null.shift(1, fill_value=True)
     if last_seq is not None:
         prev.iloc[0] = last_value
         prev_null.iloc[0] = bool(last_is_null)
-    same = (cur_null & prev_null) | (~cur_null & ~prev_null & (values == prev))
+    same = (cur_null & prev_null) | (~cur_null & ~prev_null & ((values == prev) | (values.isna() & prev.isna())))
     first = pd.Series(False, index=pdf.index)
     if last_seq is None:
         first.iloc[0] = True
     keep = first | ~same
     tail = pdf.iloc[-1]
-    state.update((int(tail["seq"]), None if pd.isna(tail["value"]) else float(tail["value"]),
-                  bool(pd.isna(tail["value"]))))
-    yield pdf[keep][["seq", "device_id", "value", "source_timestamp"]]
+    state.update((int(tail["seq"]), None if pd.isna(tail["value"]) else float(tail["value"]), bool(tail["missing"])))
+    yield pdf[keep][["seq", "device_id", "value", "source_timestamp", "missing"]]
 
 
 def change_detection_stream(spark: SparkSession, samples_dir: str, changes_path: str, checkpoint: str,
-                            files_per_batch: int = FILES_PER_BATCH) -> None:
-    """Append every value change of every device to ``changes_path``."""
-    samples = source(spark, samples_dir, "device_sample", files_per_batch)
+                            files_per_batch: int = FILES_PER_BATCH, trigger: dict | None = None) -> StreamingQuery:
+    """Append every value change of every device to ``changes_path``.
+
+    Null and NaN are different values.  pandas reads both alike, so a flag tells them apart.
+    """
+    samples = source(spark, samples_dir, "device_sample", files_per_batch).withColumn("missing", F.col("value").isNull())
     changes = samples.groupBy("device_id").applyInPandasWithState(
         _changes, outputStructType=OUTPUT, stateStructType=STATE, outputMode="append",
         timeoutConf=GroupStateTimeout.NoTimeout)
-    run(changes.writeStream.format("parquet").option("path", changes_path).outputMode("append"), checkpoint)
+    value = F.when(~F.col("missing"), F.coalesce("value", F.lit(float("nan"))))
+    changes = changes.withColumn("value", value).drop("missing")
+    return run(changes.writeStream.format("parquet").option("path", changes_path).outputMode("append"), checkpoint, trigger)

@@ -6,6 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from ..operators import decode
 from ..operators.documents import latest_per_key
@@ -21,17 +22,18 @@ def topic_order():
 
 
 def _store_docs(df: DataFrame) -> DataFrame:
+    """Documents of emitted means.  The id holds the time, so of those that share one the greatest sensor id wins."""
     docs = df.where(F.col("doc_id").isNotNull()).select(
         "doc_id", F.col("sensor_id").cast("string").alias("sensor_id"), "sensor_name",
         F.col("sensor_value").cast("float").alias("sensor_value"), "sensor_timestamp",
-        "sensor_processing_timestamp", F.lit(None).cast("long").alias("seq"))
-    return latest_per_key(docs, ["doc_id"], ["sensor_timestamp"])
+        "sensor_processing_timestamp", F.col("sensor_id").alias("seq"))
+    return latest_per_key(docs, ["doc_id"], ["seq"])
 
 
 def topic_event_time_stream(spark: SparkSession, topic_dir: str, windows_path: str, store_root: str,
                             checkpoint: str, watermark: str = STREAM_WATERMARK,
                             width: str = ROLLUP_WIDTH, files_per_batch: int = FILES_PER_BATCH,
-                            transport: str = "parquet") -> None:
+                            transport: str = "parquet", trigger: dict | None = None) -> StreamingQuery:
     """Per-sensor event-time window means of the topic, appending closed windows to the store.
 
     ``topic_dir`` is a folder for the Parquet transport or a broker list for Kafka.
@@ -45,13 +47,13 @@ def topic_event_time_stream(spark: SparkSession, topic_dir: str, windows_path: s
         write_batch_partition(df, windows_path, batch_id)
         store.write_batch(_store_docs(df), None, "rollup", replay_key=f"{checkpoint}#{batch_id}")
 
-    run(rollups.writeStream.outputMode("append").foreachBatch(each_batch(write)), checkpoint)
+    return run(rollups.writeStream.outputMode("append").foreachBatch(each_batch(write)), checkpoint, trigger)
 
 
 def topic_microbatch_stream(spark: SparkSession, topic_dir: str, batches_path: str, store_root: str,
-                            checkpoint: str, available_now: bool = True, trigger: str = "20 seconds",
+                            checkpoint: str, trigger: dict | None = None,
                             files_per_batch: int = FILES_PER_BATCH, now: datetime | None = None,
-                            transport: str = "parquet"):
+                            transport: str = "parquet") -> StreamingQuery:
     """One mean document per sensor for whatever arrived in each processing-time trigger.
 
     No state crosses micro-batches, as in the legacy consumer; the mean
@@ -68,5 +70,4 @@ def topic_microbatch_stream(spark: SparkSession, topic_dir: str, batches_path: s
         write_batch_partition(means, batches_path, batch_id)
         store.write_batch(_store_docs(means), None, "rollup", replay_key=f"{checkpoint}#{batch_id}")
 
-    return run(usable.writeStream.foreachBatch(each_batch(write)), checkpoint,
-               available_now=available_now, processing_time=trigger)
+    return run(usable.writeStream.foreachBatch(each_batch(write)), checkpoint, trigger)
