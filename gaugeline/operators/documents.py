@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.floats import float32_overflow, to_float32
-from ..functions.ids import raw_doc_id
+from ..functions.ids import raw_doc_id, rollup_doc_id
 from ..functions.times import iso_millis
 
 RAW_COLUMNS = ["doc_id", "sensor_id", "sensor_name", "sensor_value", "sensor_timestamp", "seq"]
@@ -53,6 +53,26 @@ def collapse_shared_ids(docs: DataFrame) -> DataFrame:
     return latest_per_key(docs, ["doc_id"], ["seq"])
 
 
+def renamed(current: DataFrame, sensors: DataFrame) -> DataFrame:
+    """Where each current document stands once it carries its sensor's registered name.
+
+    A document ``moved`` if its sensor is registered under another name; ids
+    hold the name, so it gets a new one, and ``previous_doc_id`` keeps the old.
+    Several documents may then claim one id.  ``stays`` marks the one of the
+    greatest (batch_id, seq, previous_doc_id), which keeps it.
+    """
+    names = sensors.select(F.col("id").cast("string").alias("_sid"), F.col("name").alias("_name"))
+    known = current.join(names, current["sensor_id"] == names["_sid"], "left").drop("_sid")
+    new_id = F.when(F.col("writer") == "raw", raw_doc_id(F.col("_name"), F.col("sensor_timestamp"))).otherwise(
+        rollup_doc_id(F.col("_name"), F.col("sensor_timestamp")))
+    moves = new_id.isNotNull() & ~F.col("_name").eqNullSafe(F.col("sensor_name"))
+    placed = known.withColumn("moved", moves).withColumns({
+        "previous_doc_id": F.col("doc_id"), "doc_id": F.when(F.col("moved"), new_id).otherwise(F.col("doc_id")),
+        "sensor_name": F.when(F.col("moved"), F.col("_name")).otherwise(F.col("sensor_name"))}).drop("_name")
+    rank = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("batch_id"), F.desc("seq"), F.desc("previous_doc_id")))
+    return placed.withColumn("stays", rank == 1)
+
+
 def conform(readings: DataFrame) -> DataFrame:
     """Cast canonical readings to the store's field types and flag float overflow."""
     return readings.select(

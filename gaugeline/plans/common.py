@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..session import run_dir, use_utc
+from ..session import path_exists, run_dir, use_utc
 from ..sources.tables import read_table
 
 
@@ -19,6 +19,16 @@ def tables(spark: SparkSession, base: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, base, n) for n in names]
 
 
+def append_new(df: DataFrame, path: str, keys: list[str], partitions: list[str] | None = None) -> None:
+    """Append the rows whose keys the folder does not hold yet, so that a rerun adds nothing.
+
+    Only the key columns of the earlier rows are read.
+    """
+    if path_exists(df.sparkSession, path):
+        df = df.join(df.sparkSession.read.schema(df.schema).parquet(path).select(*keys), keys, "left_anti").select(*df.columns)
+    df.write.mode("append").partitionBy(*partitions or []).parquet(path)
+
+
 def materialize(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` once and read it back, cutting its lineage.
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from gaugeline.operators.documents import resolve_current
 from gaugeline.plans.live import live_rollup_job
+from gaugeline.plans.store import rename_stored_sensors_job
 from gaugeline.plans.table import table_ingest_job, table_poll_job
 from gaugeline.plans.topic import topic_rollup_job
 from gaugeline.session import run_dir
@@ -122,3 +123,37 @@ def test_rerun_jobs_leave_a_lasting_store_unchanged(spark, sf001):
     latest = topic_rollup_job(spark, sf001).where("doc_id is not null").groupBy("doc_id").agg(F.max_by("sensor_value", "batch_start").cast("float").alias("v"))
     stored = DocumentStore(spark, f"{root}/topic_rollup_job").current().select("doc_id", "sensor_value")
     assert stored.exceptAll(latest).count() == 0
+
+
+STORED = DOC + ", writer string, batch_id long"
+
+
+def test_renamed_sensors_move_their_documents(spark):
+    """Made-up store: a rename, one onto an id that is taken, a swap of two names, and unknown sensors."""
+    base = run_dir(spark, "test-rename")
+    t = datetime(2020, 5, 20, 10, tzinfo=timezone.utc)
+    at = "2020-05-20T10:00:00.000Z"
+    rows = [(f"old_{at}", "1", "old", 1.0, t, None, 1, "raw", 0),
+            (f"old{at}", "1", "old", 2.0, t, t, 2, "rollup", 0),
+            (f"older_{at}", "1", "older", 3.0, t, None, 3, "raw", 1),       # ends under the same id as the first, which is earlier
+            (f"b_{at}", "2", "b", 4.0, t, None, 4, "raw", 0),               # sensors 2 and 3 swapped names
+            (f"c_{at}", "3", "c", 5.0, t, None, 5, "raw", 0),
+            (f"kept_{at}", "4", "kept", 6.0, t, None, 9, "raw", 0),         # wins against a document renamed onto its id
+            (f"late_{at}", "5", "late", 7.0, t, None, 6, "raw", 0),
+            (f"odd_{at}", "x", "odd", 8.0, t, None, 7, "raw", 0), (f"gone_{at}", "99", "gone", 9.0, t, None, 8, "raw", 0)]
+    spark.createDataFrame(rows, STORED).write.parquet(table_path(base, "store_doc"))
+    spark.createDataFrame([(1, "new"), (2, "c"), (3, "b"), (4, "kept"), (5, "kept")], "id long, name string").write.parquet(table_path(base, "sensor"))
+    expected = {f"new_{at}": (f"older_{at}", 3.0), f"new{at}": (f"old{at}", 2.0), f"c_{at}": (f"b_{at}", 4.0), f"b_{at}": (f"c_{at}", 5.0),
+                f"kept_{at}": (f"kept_{at}", 6.0), f"odd_{at}": (f"odd_{at}", 8.0), f"gone_{at}": (f"gone_{at}", 9.0)}
+    store = DocumentStore(spark, f"{base}/store", history=table_path(base, "store_doc"))
+    out = rename_stored_sensors_job(spark, base, store.root).collect()
+    assert {r.doc_id: (r.previous_doc_id, r.sensor_value) for r in out} == expected and len(out) == len(expected)
+
+    again = rename_stored_sensors_job(spark, base, store.root).collect()
+    assert {r.doc_id: r.previous_doc_id for r in again} == {k: k for k in expected} and len(store._log_entries("done")) == 1
+    scanned = {r.doc_id for r in store.scan(["1"], datetime(2020, 5, 20, tzinfo=timezone.utc), datetime(2020, 5, 21, tzinfo=timezone.utc)).collect()}
+    assert scanned == {f"new_{at}", f"new{at}"}
+    store.compact()
+    assert {r.doc_id for r in store.current().collect()} == set(expected) == {r.doc_id for r in store.writes().collect()}
+    store.write_batch(spark.createDataFrame([rows[0]], STORED).drop("batch_id"), None, "raw")  # an id can come back
+    assert {r.doc_id for r in store.current().collect()} == {*expected, f"old_{at}"}
