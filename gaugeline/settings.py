@@ -34,3 +34,6 @@ TIME_SPAN_MICROS = 3_600_000_000
 
 # Landed or topic files one streaming micro-batch takes at most.
 FILES_PER_BATCH = 1000
+
+# How long a measurement waits for its sensor to be registered, from its own time on.
+SENSOR_WAIT = "24 hours"
