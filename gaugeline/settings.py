@@ -37,3 +37,6 @@ FILES_PER_BATCH = 1000
 
 # How long a measurement waits for its sensor to be registered, from its own time on.
 SENSOR_WAIT = "24 hours"
+
+# Measurement ids that share one digest in polls for edited and late rows.
+DIGEST_RANGE_IDS = 1_000
