@@ -32,17 +32,17 @@ def utf8_text(payload: Column) -> Column:
     return F.when(F.is_valid_utf8(payload), payload.cast("string"))
 
 
-def one_object(text: Column, schema: T.StructType) -> Column:
+def one_object(text: Column, schema: T.StructType | T.MapType) -> Column:
     """``text`` parsed as exactly one JSON object, else null.
 
     The parser by itself stops after the first object.  So the text is read as
     the first entry of a list whose last entry holds a hash of the text: only a
     single object gives a list of two that ends with this hash.
     """
-    fields = [f for f in schema.fields if f.name != schemas.CORRUPT]
-    entries = T.ArrayType(T.StructType([*fields, T.StructField(END, T.LongType())]))
+    if isinstance(schema, T.StructType):
+        schema = T.StructType([*[f for f in schema.fields if f.name != schemas.CORRUPT], T.StructField(END, T.LongType())])
     hashed = F.xxhash64(text)
-    listed = F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"{END}":'), hashed.cast("string"), F.lit("}]")), entries, JSON_OPTIONS)
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"{END}":'), hashed.cast("string"), F.lit("}]")), T.ArrayType(schema), JSON_OPTIONS)
     return F.struct(listed.alias("list"), hashed.alias("hash"))
 
 
@@ -142,6 +142,15 @@ def decode_envelopes(landing: DataFrame, with_extras: bool = False) -> DataFrame
     return _fence(out, ["seq", "received_at"])
 
 
+def decode_fields(landing: DataFrame, kind: T.MapType) -> DataFrame:
+    """``(seq, fields)`` for every payload that is one JSON object: all its top-level fields as a map of variants."""
+    parsed = landing.select("seq", one_object(utf8_text(F.col("payload")), kind).alias("_e"))
+    last = F.get(F.col("_e.list"), F.lit(1))
+    end = F.try_variant_get(F.try_element_at(last, F.lit(END)), "$", "bigint")
+    alone = (F.size("_e.list") == 2) & (end == F.col("_e.hash"))
+    return parsed.select("seq", F.when(alone, F.get(F.col("_e.list"), F.lit(0))).alias("fields")).where("fields is not null")
+
+
 def canonical_readings(landing: DataFrame) -> DataFrame:
     """One flat reading per usable landing event; unusable events drop out."""
     return (decode_envelopes(landing).where(F.col("error").isNull())
