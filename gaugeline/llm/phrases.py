@@ -24,7 +24,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..plans.common import materialize
-from .repeated_keys import part_count
 from .word_hashes import LOWER, as_texts, mixed, slices, words
 
 BREAKS = np.zeros(256, dtype=bool)
@@ -36,6 +35,7 @@ LEAST, LONGEST, SHARDS = 30, 4, 4
 TABLE_BITS = 24  # one byte for each of 2**24 hash values: 16 MB
 NEVER = 255
 TALLY_KEYS = 1 << 21
+LEAST_PARTS, PART_BYTES = 8, 16 << 20  # counts are dealt into one part for every 16 MB of text
 COUNTS = "part int, active boolean, keys binary, starts binary, counts binary, reached binary, reached_longest binary"
 SHARE, PER_CENT = 2_000_000, 80
 
@@ -218,7 +218,7 @@ def frequent_phrases(docs: DataFrame, folder: str, least: int = LEAST, longest:
                         F.pmod(F.monotonically_increasing_id(), F.lit(shards)).cast("int").alias("shard"))
     dealt.write.partitionBy("shard").parquet(f"{folder}/texts")
     texts = spark.read.schema("lang string, text string, shard int").parquet(f"{folder}/texts")
-    parts = part_count(texts, "text")
+    parts = max(LEAST_PARTS, (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PART_BYTES + 1)
     since = np.full(1 << TABLE_BITS, NEVER, dtype=np.uint8)
     step, last_change, state, done = 0, 0, None, []
     while step <= last_change + shards:
