@@ -37,6 +37,7 @@ NEVER = 255
 TALLY_KEYS = 1 << 21
 LEAST_PARTS, PART_BYTES = 8, 16 << 20  # counts are dealt into one part for every 16 MB of text
 COUNTS = "part int, active boolean, keys binary, starts binary, counts binary, reached binary, reached_longest binary"
+RANK_DEALS = 64
 SHARE, PER_CENT = 2_000_000, 80
 
 
@@ -291,7 +292,9 @@ def collocations(docs: DataFrame, folder: str, top: int = 2000, least: int = LEA
     kept = (scored.join(within, ["lang", "phrase"], "left")
             .where(F.expr(f"longer is null or cast(100 as decimal(3, 0)) * cast(longer as decimal(19, 0)) < cast({PER_CENT} as decimal(3, 0)) * cast(a as decimal(19, 0))"))
             .select("lang", "phrase", "a", "cut.l", "cut.r", "cut.score"))
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    best = kept.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+    best = kept.withColumn("deal", F.pmod(F.xxhash64("phrase"), F.lit(RANK_DEALS)))
+    for keys in (["lang", "deal"], ["lang"]):  # the best of every deal first, so that no task ranks a whole language
+        order = Window.partitionBy(*keys).orderBy(F.desc("score"), F.desc("a"), "phrase")
+        best = best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
     totals = phrases.where("length = 0").select("lang", F.col("f").alias("n"))
     return best.join(F.broadcast(totals), "lang").select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
