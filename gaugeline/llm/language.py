@@ -65,6 +65,10 @@ class LanguageModel:
         counts: dict[str, int] = defaultdict(int)
         for word in WORD.findall((text or "").lower()):
             counts[word] += 1
+        for word in [w for w in counts if not w.isalpha()]:  # signs such as a half or a Roman numeral are no letters
+            n = counts.pop(word)
+            for part in "".join(c if c.isalpha() else " " for c in word).split():
+                counts[part] += n
         if not counts or not self.languages:
             return UNKNOWN, 0.0
         scores = np.array(list(counts.values()), float) @ np.stack([self.word_score(w) for w in counts])
