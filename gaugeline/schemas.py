@@ -86,3 +86,12 @@ TABLES = {
     "device_sample": DEVICE_SAMPLE,
     "store_doc": DOCUMENT,
 }
+
+# What a stored document carries if it stands for several others; the mean, least and greatest are those of finite values.
+SUMMARY = T.StructType([
+    T.StructField("documents", T.LongType()),
+    T.StructField("finite", T.LongType()),
+    T.StructField("mean", T.DoubleType()),
+    T.StructField("least", T.DoubleType()),
+    T.StructField("greatest", T.DoubleType()),
+])

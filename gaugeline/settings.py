@@ -40,3 +40,9 @@ SENSOR_WAIT = "24 hours"
 
 # Measurement ids that share one digest in polls for edited and late rows.
 DIGEST_RANGE_IDS = 1_000
+
+# A device that sends nothing for ten minutes is silent.
+SILENCE_MICROS = 600_000_000
+
+# Stored documents from before this time give way to daily summaries.
+RETAINED_FROM = datetime(2026, 3, 16, tzinfo=timezone.utc)

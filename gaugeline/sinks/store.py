@@ -36,10 +36,11 @@ from pyspark.sql import types as T
 from ..functions.times import utc_date
 from ..session import list_names, path_exists, write_small_file
 from ..operators.documents import resolve_current
-from ..schemas import DOCUMENT, DOCUMENT_COLUMNS
+from ..schemas import DOCUMENT, DOCUMENT_COLUMNS, SUMMARY
 
-STORED_COLUMNS = [*DOCUMENT_COLUMNS, "deleted", "event_date"]
-GENERATION = T.StructType([*DOCUMENT.fields, T.StructField("deleted", T.BooleanType()), T.StructField("event_date", T.DateType())])
+STORED_COLUMNS = [*DOCUMENT_COLUMNS, "summary", "deleted", "event_date"]
+GENERATION = T.StructType([*DOCUMENT.fields, T.StructField("summary", SUMMARY), T.StructField("deleted", T.BooleanType()),
+                           T.StructField("event_date", T.DateType())])
 MANIFEST = "generation string, covered array<string>, created timestamp"
 
 
@@ -88,8 +89,9 @@ class DocumentStore:
         Without a ``batch_id`` the next free one is reserved.  A stream names
         its checkpoint and epoch in ``replay_key``; a replayed epoch then keeps
         its first id.  Documents without an id are not stored.  ``docs`` may
-        have a column ``deleted`` that marks documents to remove, and a column
-        ``writer`` of its own.
+        have a column ``deleted`` that marks documents to remove, a column
+        ``writer`` of its own, and a column ``summary`` for documents that
+        stand for several others.
         """
         key = hashlib.sha256(replay_key.encode()).hexdigest()[:32] if replay_key else ""
         if batch_id is None:
@@ -102,7 +104,7 @@ class DocumentStore:
             rows = rows.withColumn("sensor_processing_timestamp",
                                    processing_ts if processing_ts is not None
                                    else F.lit(None).cast("timestamp"))
-        own = {"writer": F.lit(writer), "deleted": F.lit(False)}
+        own = {"writer": F.lit(writer), "deleted": F.lit(False), "summary": F.lit(None).cast(SUMMARY)}
         (rows.where(F.col("doc_id").isNotNull())
          .withColumns({c: v for c, v in own.items() if c not in rows.columns})
          .withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
@@ -127,7 +129,8 @@ class DocumentStore:
 
     def _read_history(self) -> DataFrame:
         return (self.spark.read.schema(DOCUMENT).parquet(self.history)
-                .withColumns({"deleted": F.lit(False), "event_date": utc_date(F.col("sensor_timestamp"))}))
+                .withColumns({"summary": F.lit(None).cast(SUMMARY), "deleted": F.lit(False),
+                              "event_date": utc_date(F.col("sensor_timestamp"))}))
 
     def writes(self, days: tuple[datetime, datetime] | None = None) -> DataFrame:
         """All live write rows, with their ``event_date``.
@@ -162,10 +165,10 @@ class DocumentStore:
             out = out.unionByName(p)
         return out
 
-    def current(self, with_date: bool = False) -> DataFrame:
+    def current(self, with_date: bool = False, with_summary: bool = False) -> DataFrame:
         """The last write of every document id that is not deleted."""
-        cur = self._standing(self.writes())
-        return cur if with_date else cur.drop("event_date")
+        unwanted = [c for c, wanted in (("event_date", with_date), ("summary", with_summary)) if not wanted]
+        return self._standing(self.writes()).drop(*unwanted)
 
     @staticmethod
     def _standing(writes: DataFrame) -> DataFrame:
@@ -182,7 +185,7 @@ class DocumentStore:
         cur = self._standing(self.writes(days=(start, end)))
         return (cur.where(F.col("sensor_id").isin(list(sensor_ids))
                           & (F.col("sensor_timestamp") >= lo) & (F.col("sensor_timestamp") < hi))
-                .drop("event_date"))
+                .drop("event_date", "summary"))
 
     def max_batch_id(self) -> int:
         """Greatest batch id reserved so far, -1 for an empty store.

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from gaugeline.operators.documents import resolve_current
 from gaugeline.plans.live import live_rollup_job
-from gaugeline.plans.store import rename_stored_sensors_job
+from gaugeline.plans.store import current_documents, rename_stored_sensors_job, store_retention_job
 from gaugeline.plans.table import table_ingest_job, table_poll_job
 from gaugeline.plans.topic import topic_rollup_job
 from gaugeline.session import run_dir
@@ -157,3 +157,36 @@ def test_renamed_sensors_move_their_documents(spark):
     assert {r.doc_id for r in store.current().collect()} == set(expected) == {r.doc_id for r in store.writes().collect()}
     store.write_batch(spark.createDataFrame([rows[0]], STORED).drop("batch_id"), None, "raw")  # an id can come back
     assert {r.doc_id for r in store.current().collect()} == {*expected, f"old_{at}"}
+
+
+def test_old_documents_give_way_to_daily_summaries(spark):
+    """Made-up store: two old days, values that are not finite, a superseded write, and recent documents."""
+    base = run_dir(spark, "test-retention")
+    old, recent = datetime(2026, 3, 2, 10, tzinfo=timezone.utc), datetime(2026, 3, 16, tzinfo=timezone.utc)
+    rows = [("a", "1", "n", 99.0, old, None, 1, "raw", 0), ("a", "1", "n", 1.0, old, None, 2, "raw", 1), ("b", "1", "n", 4.0, old, old, 3, "rollup", 0),
+            ("c", "1", "n", None, old, None, 4, "raw", 0), ("d", "2", "m", float("inf"), old, None, 5, "raw", 0),
+            ("e", "1", "n", 7.0, recent, None, 6, "raw", 0)]
+    spark.createDataFrame(rows, STORED).write.parquet(table_path(base, "store_doc"))
+    store = DocumentStore(spark, f"{base}/store", history=table_path(base, "store_doc"))
+    day = old.date()
+    expected = [("kept", "e", "1", recent.date(), 1, 7.0, None, None), ("summary", "1_2026-03-02", "1", day, 3, 2.5, 1.0, 4.0),
+                ("summary", "2_2026-03-02", "2", day, 1, None, None, None)]
+    for _ in range(2):
+        assert sorted(tuple(r) for r in store_retention_job(spark, base, store.root).collect()) == expected
+        assert len(store._log_entries("done")) == 1 and store.writes().count() == 3
+    late = spark.createDataFrame([("f", "1", "n", 10.0, old, None, 9)], DOC)
+    store.write_batch(late, None, "raw")
+    assert ("summary", "1_2026-03-02", "1", day, 4, 5.0, 1.0, 10.0) in [tuple(r) for r in store_retention_job(spark, base, store.root).collect()]
+
+
+def test_retention_equals_a_plain_summary(spark, sf001):
+    cur = current_documents(spark, sf001).toPandas()
+    old = cur[cur.sensor_timestamp < datetime(2026, 3, 16)]
+    out = store_retention_job(spark, sf001).toPandas()
+    assert set(out[out.kind == "kept"].doc_id) == set(cur.doc_id) - set(old.doc_id)
+    finite = old.sensor_value.astype("float64").where(lambda v: v.abs() < float("inf"))
+    groups = old.assign(v=finite, key=old.sensor_id + "_" + old.sensor_timestamp.dt.strftime("%Y-%m-%d")).groupby("key")
+    found = out[out.kind == "summary"].set_index("doc_id").sort_index()
+    assert (found.documents == groups.size()).all() and len(found) == groups.ngroups
+    for column, values in (("sensor_value", groups.v.mean()), ("min_value", groups.v.min()), ("max_value", groups.v.max())):
+        assert ((found[column] - values).abs().fillna(0) < 1e-9).all() and (found[column].isna() == values.isna()).all()
