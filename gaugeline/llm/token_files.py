@@ -10,7 +10,8 @@ be read without touching the ids.
 
 from __future__ import annotations
 
-import hashlib
+import json
+import re
 import zlib
 from array import array
 from collections.abc import Iterator
@@ -22,6 +23,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from .worker_caches import make_room, remembered
+
 LAYOUT = {
     "parquet.writer.version": "PARQUET_2_0",
     "parquet.enable.dictionary": "true",
@@ -31,48 +34,69 @@ LAYOUT = {
     "parquet.page.size": str(256 << 10),
     "compression": "zstd",
 }
-CACHED_WORDS = 400_000
-
-_tokenizers: dict[str, tuple[Tokenizer, dict[str, bytes]]] = {}
+CACHED_WORDS = 400_000  # words with their punctuation, and as many runs of letters, that a Python worker remembers
+JOINED_RUNS = 1_000
+LATIN_WORD = re.compile(r"([A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u00FF]*)([!-/:-@\[-`{-~]*)")
 
 
-def encode_texts(texts: list[str], definition: str) -> list[bytes]:
-    """Token ids of each text as little-endian 32-bit integers, from the tokenizers library.
+class CachedEncoder:
+    """Token ids as the tokenizers library gives them, asking it only once for each run of letters.
 
     The tokenizer must ignore case, drop white space, and never join text
-    across it or across the border of a word and its punctuation.  Then a word
-    has the same ids everywhere, and each Python worker asks the library for it
-    only once.
+    across it or across the border of letters and punctuation.  Then a run has
+    the same ids everywhere.
     """
-    key = hashlib.sha256(definition.encode()).hexdigest()
-    if key not in _tokenizers:
-        tokenizer = Tokenizer.from_str(definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        _tokenizers[key] = (tokenizer, {})
-    tokenizer, known = _tokenizers[key]
-    if len(known) > CACHED_WORDS:
-        known.clear()
-    split = [t.replace("\n", " ").split(" ") for t in texts]
-    missing = {w: _halves(w) for w in set().union(*split).difference(known)} if split else {}
-    new = list({half for halves in missing.values() for half in halves if half not in known})
-    for start in range(0, len(new), 10_000):
-        some = new[start:start + 10_000]
-        for word, found in zip(some, tokenizer.encode_batch_fast(some, add_special_tokens=False), strict=True):
-            known[word] = array("i", found.ids).tobytes()
-    for word, halves in missing.items():
-        if len(halves) > 1 or halves[0] != word:
-            known[word] = b"".join(map(known.__getitem__, halves))
-    return [b"".join(map(known.__getitem__, words)) for words in split]
-
-
-def _halves(word: str) -> tuple[str, ...]:
-    """The word without capitals, and the commas and stops behind its last letter or digit, which are a token's text of their own."""
-    if not word.isascii() or "<" in word:
-        return (word,)
-    small = word.lower()
-    core = small.rstrip(",.")
-    return (core, small[len(core):]) if core != small and core and core[-1].isalnum() else (small,)
+
+    def __init__(self, definition: str) -> None:
+        self.library = Tokenizer.from_str(definition)
+        self.library.no_truncation()
+        self.library.no_padding()
+        model = json.loads(definition)["model"]
+        suffix = model.get("end_of_word_suffix")
+        self.ends = np.zeros(max(model["vocab"].values()) + 1, dtype=bool)
+        self.ends[[i for token, i in model["vocab"].items() if suffix and token.endswith(suffix)]] = True
+        self.words: dict[str, bytes] = {}
+        self.runs: dict[str, bytes] = {"": b""}
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Token ids of each text as little-endian 32-bit integers."""
+        make_room(self.words, CACHED_WORDS)
+        known = self.words
+        split = [t.replace("\n", " ").split(" ") for t in texts]
+        missing = list(set().union(*split).difference(known))
+        found = [LATIN_WORD.fullmatch(w) for w in missing]
+        parts = [(m[1].lower(), m[2]) if m else None for m in found]
+        self._learn({run for p in parts if p for run in p})
+        others = [w for w, p in zip(missing, parts, strict=True) if not p]
+        known.update(zip(others, self._alone(others), strict=True))
+        runs = self.runs
+        known.update((w, runs[p[0]] + runs[p[1]]) for w, p in zip(missing, parts, strict=True) if p)
+        return [b"".join(map(known.__getitem__, words)) for words in split]
+
+    def _alone(self, texts: list[str]) -> list[bytes]:
+        return [array("i", x.ids).tobytes() for start in range(0, len(texts), 10_000)
+                for x in self.library.encode_batch_fast(texts[start:start + 10_000], add_special_tokens=False)]
+
+    def _learn(self, wanted: set[str]) -> None:
+        """Encode runs of one kind of sign many at a time, and part their ids behind the tokens that end a word."""
+        if len(self.runs) > CACHED_WORDS:
+            make_room(self.runs, CACHED_WORDS)
+            self.runs[""] = b""
+        new = list(wanted.difference(self.runs))
+        for start in range(0, len(new), JOINED_RUNS):
+            some = new[start:start + JOINED_RUNS]
+            ids = np.array(self.library.encode(" ".join(some), add_special_tokens=False).ids, "<i4")
+            cuts = (np.flatnonzero(self.ends[ids]) + 1).tolist()
+            if len(cuts) == len(some):
+                packed = ids.tobytes()
+                self.runs.update((run, packed[4 * a:4 * b]) for run, a, b in zip(some, [0, *cuts[:-1]], cuts, strict=True))
+            else:
+                self.runs.update(zip(some, self._alone(some), strict=True))
+
+
+def encode_texts(texts: list[str], definition: str) -> list[bytes]:
+    """Encode with the worker's own :class:`CachedEncoder`."""
+    return remembered(f"token files {zlib.crc32(definition.encode())}", lambda: CachedEncoder(definition)).encode(texts)
 
 
 def write_token_files(docs: DataFrame, tokenizer_file: str, path: str, end_id: int) -> None:
