@@ -12,9 +12,9 @@ looked up.  Decoding copies token texts out of one buffer by an offset table.
 
 from __future__ import annotations
 
-import hashlib
 import json
 import re
+import zlib
 from array import array
 from collections.abc import Iterable, Iterator
 
@@ -26,6 +26,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from .worker_caches import make_room, remembered
+
 CACHED_WORDS = 200_000  # texts of words, and as many of pieces, that a Python worker remembers
 PLAIN_PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 
@@ -161,8 +163,7 @@ class WordEncoder:
                 for piece in self.pieces(part):
                     found = known.get(piece)
                     if found is None:
-                        if len(known) >= CACHED_WORDS:
-                            known.clear()
+                        make_room(known, CACHED_WORDS)
                         found = known[piece] = array("I", self.encode_piece(piece)).tobytes()
                     ids.append(found)
         return b"".join(ids)
@@ -171,8 +172,7 @@ class WordEncoder:
         """Ids of a text as little-endian unsigned 32-bit integers."""
         words = text.replace("\n", " ").split(" ")
         known = self.words
-        if len(known) > CACHED_WORDS:
-            known.clear()
+        make_room(known, CACHED_WORDS)
         for word in set(words).difference(known):
             known[word] = self.encode_word(word)
         return b"".join(map(known.__getitem__, words))
@@ -187,15 +187,9 @@ class WordEncoder:
         return self.buffer[np.arange(int(sizes.sum())) + np.repeat(starts - before, sizes)].tobytes()[1:]
 
 
-_encoders: dict[str, WordEncoder] = {}
-
-
 def shared_encoder(definition: str) -> WordEncoder:
     """One encoder per Python worker, so its words stay known from task to task."""
-    key = hashlib.sha256(definition.encode()).hexdigest()
-    if key not in _encoders:
-        _encoders[key] = WordEncoder(definition)
-    return _encoders[key]
+    return remembered(f"pair encoder {zlib.crc32(definition.encode())}", lambda: WordEncoder(definition))
 
 
 def encode_and_decode(docs: DataFrame, tokenizer_file: str) -> DataFrame:

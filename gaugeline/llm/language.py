@@ -9,9 +9,10 @@ characters.  A text's score in a language is the sum over its words.
 from __future__ import annotations
 
 import re
+import uuid
 from collections import defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from .worker_caches import make_room, remembered
+
 SAMPLE_DOCS = 10_000  # of each language
 KNOWN_WORDS = 30_000
 LONGEST = 5
@@ -30,24 +33,13 @@ CACHED_WORDS = 100_000
 
 @dataclass
 class LanguageModel:
-    """Log frequencies per language: of whole words, and of character n-grams by length."""
+    """Log frequencies per language: a row of ``word_scores`` for each whole word, of ``gram_scores`` for each character n-gram."""
 
     languages: list[str]
-    words: dict[str, np.ndarray]
+    words: dict[str, int]
+    word_scores: np.ndarray
     grams: dict[str, int]
     gram_scores: np.ndarray
-    seen: dict[str, np.ndarray] = field(default_factory=dict)
-
-    def word_score(self, word: str) -> np.ndarray:
-        found = self.words.get(word)
-        if found is not None:
-            return found
-        found = self.seen.get(word)
-        if found is None:
-            if len(self.seen) >= CACHED_WORDS:
-                self.seen.clear()
-            found = self.seen[word] = self.backoff(f"<{word}>")
-        return found
 
     def backoff(self, marked: str) -> np.ndarray:
         """The mean over the word's places of the longest known n-gram that starts there."""
@@ -60,8 +52,11 @@ class LanguageModel:
                     break
         return self.gram_scores[found].sum(axis=0) / max(len(found), 1)
 
-    def predict(self, text: str | None) -> tuple[str, float]:
-        """The likeliest language and its posterior probability, with equal priors, from the mean word."""
+    def predict(self, text: str | None, seen: dict[str, np.ndarray] | None = None) -> tuple[str, float]:
+        """The likeliest language and its posterior probability, with equal priors, from the mean word.
+
+        ``seen`` keeps the scores of unknown words from text to text.
+        """
         counts: dict[str, int] = defaultdict(int)
         for word in WORD.findall((text or "").lower()):
             counts[word] += 1
@@ -71,7 +66,19 @@ class LanguageModel:
                 counts[part] += n
         if not counts or not self.languages:
             return UNKNOWN, 0.0
-        scores = np.array(list(counts.values()), float) @ np.stack([self.word_score(w) for w in counts])
+        known = [(row, n) for word, n in counts.items() if (row := self.words.get(word)) is not None]
+        scores = np.zeros(len(self.languages))
+        if known:
+            rows, times = zip(*known, strict=True)
+            scores += np.array(times, float) @ self.word_scores[list(rows)]
+        unknown = [(word, n) for word, n in counts.items() if word not in self.words]
+        if unknown:
+            seen = {} if seen is None else seen
+            for word, _ in unknown:
+                if word not in seen:
+                    seen[word] = self.backoff(f"<{word}>")
+            scores += np.array([n for _, n in unknown], float) @ np.stack([seen[word] for word, _ in unknown])
+            make_room(seen, CACHED_WORDS)
         # words of a text depend on each other, so evidence grows more slowly than their number
         scores /= np.sqrt(sum(counts.values()))
         odds = np.exp(scores - scores.max())
@@ -106,18 +113,16 @@ def learn_languages(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS, known_w
             for i in range(len(marked) - size + 1):
                 grams[marked[i:i + size]][column[r.lang]] += r.n
     known = {w: c for w, c in words.items() if c.sum() >= 3}
-    scored = _log_shares({g: c for g, c in grams.items() if c.sum() >= 5}, 0.5)
-    table = np.stack([*scored.values()]) if scored else np.zeros((0, len(languages)))
-    return LanguageModel(languages, _log_shares(known, 0.5), {g: i for i, g in enumerate(scored)}, table)
+    return LanguageModel(languages, *_log_shares(known, len(languages)), *_log_shares({g: c for g, c in grams.items() if c.sum() >= 5}, len(languages)))
 
 
-def _log_shares(counts: dict[str, np.ndarray], smooth: float) -> dict[str, np.ndarray]:
-    """Each entry's log frequency per language, less its mean over languages, which cancels in comparisons."""
+def _log_shares(counts: dict[str, np.ndarray], width: int, smooth: float = 0.5) -> tuple[dict[str, int], np.ndarray]:
+    """Each entry's row, and there its log frequency per language, less its mean over languages, which cancels in comparisons."""
     if not counts:
-        return {}
+        return {}, np.zeros((0, width), np.float32)
     table = np.stack(list(counts.values())) + smooth
     table = np.log(table / table.sum(axis=0))
-    return dict(zip(counts, table - table.mean(axis=1, keepdims=True), strict=True))
+    return {entry: row for row, entry in enumerate(counts)}, (table - table.mean(axis=1, keepdims=True)).astype(np.float32)
 
 
 def add_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -130,11 +135,12 @@ def add_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
     docs = docs.drop("lang_pred", "lang_score")
     shared = docs.sparkSession.sparkContext.broadcast(model)
+    name = f"languages {uuid.uuid4().hex}"  # another model scores words otherwise
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
+        model, seen = shared.value, remembered(name, dict)
         for batch in batches:
-            found = [model.predict(x.as_py()) for x in batch.column("text")]
+            found = [model.predict(x.as_py(), seen) for x in batch.column("text")]
             yield pa.record_batch([*batch.columns, pa.array([x for x, _ in found], pa.string()), pa.array([x for _, x in found], pa.float64())],
                                   names=[*batch.schema.names, "lang_pred", "lang_score"])
 
