@@ -90,6 +90,14 @@ def test_collocations_match_brute_force(spark, docs, shards):
     assert {r.lang for r in found} >= {"en", "und", "fr"}
 
 
+def test_collocations_keep_languages_apart_that_differ_in_case(spark):
+    rng = random.Random(5)
+    texts = [(i, sentences(rng, 60), rng.choice(["en", "EN", "En"])) for i in range(60)]
+    frame = spark.createDataFrame(rows(texts), DOCS)
+    found = collocations(frame, run_dir(spark, "phrases"), top=40, least=6).collect()
+    assert sorted(map(tuple, found)) == brute_collocations(frame.collect(), 40, 6, 4)
+
+
 def test_collocations_of_no_documents(spark, docs):
     assert collocations(docs.limit(0), run_dir(spark, "phrases"), shards=1).count() == 0
 
