@@ -6,7 +6,7 @@ from collections import Counter
 
 import pytest
 
-from gaugeline.llm.phrases import collocations
+from gaugeline.llm.phrases import collocations, frequent_phrases
 from gaugeline.llm.repeated_bytes import remove_repeated_bytes
 from gaugeline.llm.spelling_variants import letter_runs, spelling_variants
 from gaugeline.llm.suffix_arrays import repeated_starts
@@ -98,6 +98,14 @@ def test_collocations_keep_languages_apart_that_differ_in_case(spark):
     assert sorted(map(tuple, found)) == brute_collocations(frame.collect(), 40, 6, 4)
 
 
+def test_wordings_of_phrases_are_given_by_few_tasks(spark):
+    texts = [(i, " ".join(f"w{(i * 7 + j) % 400}" for j in range(100)), "en") for i in range(2560)]
+    folder = run_dir(spark, "phrases")
+    found = frequent_phrases(spark.createDataFrame(rows(texts), DOCS).repartition(32), folder).where("length > 0").count()
+    given = spark.read.parquet(f"{folder}/wording*").where("phrase is not null").count()
+    assert found == 4 * 400 and given < 8 * found
+
+
 def test_collocations_of_no_documents(spark, docs):
     assert collocations(docs.limit(0), run_dir(spark, "phrases"), shards=1).count() == 0
 
