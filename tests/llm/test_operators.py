@@ -16,7 +16,7 @@ from gaugeline.llm.components import connected_components
 from gaugeline.llm.html_text import extract_main_text
 from gaugeline.llm.language import add_languages, learn_languages
 from gaugeline.llm.license_texts import FAMILIES, MARKS
-from gaugeline.llm.licenses import scan_licenses
+from gaugeline.llm.licenses import MIN_OVERLAP, scan_licenses, word_grams
 from gaugeline.llm.mixing import cheapest_flow, count_words, mix_to_targets, share_out
 from gaugeline.llm.repeated_passages import remove_repeated_passages
 from gaugeline.llm.shingle_join import shingle_components
@@ -268,6 +268,17 @@ def test_license_notices_are_found_and_named(spark):
     assert {(r.doc_id, r.paragraph, r.family) for r in found} == {(i, 1, f) for i, (f, _) in enumerate(notices)}
 
 
+def test_license_scan_leaves_out_no_paragraph_that_could_be_named(spark):
+    for notice in (t for texts in FAMILIES.values() for t in texts):
+        pairs = [g for g in word_grams(notice) if " " in g]
+        unmarked = [g for g in pairs if not any(m in word for m in MARKS for word in g.split())]
+        assert len(unmarked) / len(pairs) < MIN_OVERLAP, notice
+    # made up for the test: a notice without the word license
+    line = "This program is free software: you can modify it under the terms of the GNU General Public terms as published by the Free Software Foundation"
+    found = scan_licenses(spark.createDataFrame([(1, line, "x", 1)], DOCS)).collect()
+    assert [(r.doc_id, r.paragraph, r.family) for r in found] == [(1, 0, "gpl")]
+
+
 def test_main_text_of_pages(spark):
     page = ("<html><head><title>T</title><script>var a = '<p>no</p>';</script></head><body><nav><ul><li><a href='/'>Home</a></li></ul></nav>"
             "<article><h1>A title &amp; more</h1><p>First  words\nof the <b>text</b>, which go on for a while.<p>Second part of the text.</article>"
