@@ -103,6 +103,16 @@ def test_a_payload_must_be_one_json_object(spark):
     assert errors == [None] + ["bad_json"] * 7
 
 
+def test_payload_text_is_checked_outside_the_parser_call(spark):
+    """Spark interprets what stands inside the call, which is much slower than compiled code."""
+    landing = spark.createDataFrame([(1, datetime(2026, 3, 2), b"{}")], "seq long, received_at timestamp, payload binary")
+    records = spark.createDataFrame([], "topic string, partition int, offset long, timestamp timestamp, key binary, value binary")
+    for decoded in (decode.decode_envelopes(landing), decode.decode_topic_records(records)):
+        plan = decoded._jdf.queryExecution().optimizedPlan().toString()
+        parsing = [line for line in plan.split("\n") if "from_json" in line]
+        assert parsing and not any("xxhash64" in line.split("from_json", 1)[1] or "isValid" in line.split("from_json", 1)[1] for line in parsing)
+
+
 def test_landed_files_keep_their_bytes_and_can_stream(spark, tmp_path):
     (tmp_path / "in").mkdir()
     (tmp_path / "in" / "a.jsonl").write_bytes(b'{"sensor_id": 1}\n\xff\xfe{bad\n')  # made up for the test
