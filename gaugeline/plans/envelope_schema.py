@@ -11,35 +11,40 @@ from ..settings import REMOVED_FIELDS
 from .common import materialize, start, tables
 
 KNOWN = {*REMOVED_FIELDS, "sensor_id", "message", "unit"}
+KINDS = ["ARRAY", "BOOLEAN", "DOUBLE", "OBJECT", "STRING"]
 FIELDS = T.MapType(T.StringType(), T.VariantType())
 
 
 def field_values(landing: DataFrame) -> DataFrame:
-    """``(in_sensor, field, kind)`` for every field of every payload that is one JSON object."""
-    top = decode.decode_fields(landing, FIELDS).select(F.explode("fields").alias("field", "value"))
-    kinds = top.select("field", F.schema_of_variant("value").alias("kind"), "value")
-    inner = (kinds.where((F.col("field") == "sensor") & F.col("kind").startswith("OBJECT"))
-             .select(F.explode(F.variant_get("value", "$", "map<string,variant>")).alias("field", "value"))
-             .select(F.lit(True).alias("in_sensor"), "field", F.schema_of_variant("value").alias("kind")))
-    return kinds.select(F.lit(False).alias("in_sensor"), "field", "kind").unionByName(inner)
+    """``(in_sensor, field, kind)`` for every field of every payload that is one JSON object; each payload is parsed once."""
+    sensor = F.try_element_at("fields", F.lit("sensor"))
+    inner = F.when(F.schema_of_variant(sensor).startswith("OBJECT"), F.variant_get(sensor, "$", "map<string,variant>"))
+    objects = F.array(F.struct(F.lit(False).alias("in_sensor"), F.col("fields").alias("fields")),
+                      F.struct(F.lit(True).alias("in_sensor"), inner.alias("fields")))
+    return (decode.decode_fields(landing, FIELDS).select(F.inline(objects))
+            .select("in_sensor", F.explode("fields").alias("field", "value"))
+            .select("in_sensor", "field", F.schema_of_variant("value").alias("kind")))
 
 
 def learned_fields(landing: DataFrame) -> DataFrame:
     """One row per field: ``in_sensor, field, type, conflict, filled, nulls``.
 
     A field whose values are of several kinds is in conflict and becomes a
-    STRING.  Numbers are BIGINT if all are written as 64-bit integers.
+    STRING.  Numbers are BIGINT if all are written as 64-bit integers.  Kinds are
+    aggregated as numbers, since Spark sorts all its input to aggregate texts.
     """
     kind = F.col("kind")
     null = F.coalesce(kind == "VOID", F.lit(True))
     number = kind.isin("BIGINT", "DOUBLE", "FLOAT") | kind.startswith("DECIMAL")
-    basic = (F.when(null, None).when(number, "DOUBLE").when(kind.startswith("ARRAY"), "ARRAY").when(kind.startswith("OBJECT"), "OBJECT").otherwise(kind))
-    found = field_values(landing).select("in_sensor", "field", null.alias("null"), basic.alias("basic"), (kind == "BIGINT").alias("whole"))
+    basic = F.when(number, "DOUBLE").when(kind.startswith("ARRAY"), "ARRAY").when(kind.startswith("OBJECT"), "OBJECT").otherwise(kind)
+    kinds = F.array(*map(F.lit, KINDS))
+    found = field_values(landing).select("in_sensor", "field", null.alias("null"), F.when(~null, F.array_position(kinds, basic)).alias("basic"),
+                                         (kind == "BIGINT").alias("whole"))
     grouped = found.groupBy("in_sensor", "field").agg(
         F.count_if(~F.col("null")).alias("filled"), F.count_if("null").alias("nulls"), F.min("basic").alias("low"), F.max("basic").alias("high"),
         F.min(F.when(~F.col("null"), F.col("whole"))).alias("whole"))
     conflict = F.coalesce(F.col("low") != F.col("high"), F.lit(False))
-    learned = F.when(conflict, "STRING").when(F.col("whole"), "BIGINT").otherwise(F.col("low"))
+    learned = F.when(conflict, "STRING").when(F.col("whole"), "BIGINT").otherwise(F.get(kinds, F.col("low") - 1))
     return grouped.select("in_sensor", "field", learned.alias("type"), conflict.alias("conflict"), "filled", "nulls")
 
 

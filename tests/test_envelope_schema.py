@@ -58,3 +58,10 @@ def test_new_fields_become_typed_columns(spark):
                      "field_mixed": "string", "field_ok": "boolean", "field_site": "string"}
     assert [(r.field_battery, r.field_mixed, r.field_ok) for r in readings.orderBy("seq").collect()] == [(90, "1", None), (91, "x", True), (None, None, None), (None, None, None)]
     readings.write.parquet(run_dir(spark, "test-typed"))
+
+
+def test_each_payload_is_parsed_once_and_no_field_is_sorted(spark, odd):
+    learned = learned_fields(read_table(spark, odd, "landing_event"))
+    query = learned._jdf.queryExecution()
+    assert query.optimizedPlan().toString().count("from_json") == 1
+    assert "SortAggregate" not in query.executedPlan().toString()
