change_detection_stream: compare a device's samples with numpy, not pandas

Symptom: Detecting value changes in a stream of 600,000 samples of 14,516 devices took 9581 CPU seconds for every GB read, nearly all of it in Python.
Evidence: Each device of a micro-batch is one Python call of a few samples. A call spent about 1.6 ms, a third of it on pandas operations of the state function and a fifth on the time zone of its source times.
Fix: The state function sorts and compares numpy arrays, and source times pass through Python as microseconds. Rows, state and checkpoints stay as they were; source times after 2262 no longer stop the stream.
Effect: at 1 GB of input CPU 1590 -> 1280 s, shuffle 0.16 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 42 -> 42 MB; at 6 GB of input CPU 6030 -> 3204 s, shuffle 0.95 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.81 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 101 -> 101 MB; with hot keys, at 1 GB of input CPU 1656 -> 1035 s, shuffle 0.17 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.32 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 50 -> 50 MB.

@@ -10,6 +10,7 @@ from __future__ import annotations
 import sys
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import SparkSession
@@ -23,35 +24,37 @@ from .common import run, source
 # Ship this module's state function by value, so executors need not install the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-OUTPUT = "seq long, device_id long, value double, source_timestamp timestamp, missing boolean"
+OUTPUT = "seq long, device_id long, value double, micros long, missing boolean"
 STATE = "last_seq long, last_value double, last_is_null boolean"
+# Stands for a missing source time, as pandas would turn a column of integers and nulls into floats.
+NO_TIME = -2**63
 
 
 def _changes(key, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    pdf = pd.concat(list(chunks), ignore_index=True)
-    if state.exists:
+    """The samples of one device that are changes.
+
+    Most devices have few samples in a micro-batch, so what counts is the cost
+    of a call: numpy compares short columns many times faster than pandas.
+    """
+    chunks = list(chunks)
+    pdf = chunks[0] if len(chunks) == 1 else pd.concat(chunks, ignore_index=True)
+    seq = pdf["seq"].to_numpy()
+    order = np.argsort(seq, kind="stable")
+    known = state.exists
+    if known:
         last_seq, last_value, last_is_null = state.get
-        pdf = pdf[pdf["seq"] > last_seq]
-    else:
-        last_seq, last_value, last_is_null = None, None, None
-    if pdf.empty:
+        order = order[seq[order] > last_seq]
+    if not order.size:
         return
-    pdf = pdf.sort_values("seq", kind="stable").reset_index(drop=True)
-    values = pdf["value"]
-    cur_null = pdf["missing"]
-    prev = values.shift(1)
-    prev_null = cur_null.shift(1, fill_value=True)
-    if last_seq is not None:
-        prev.iloc[0] = last_value
-        prev_null.iloc[0] = bool(last_is_null)
-    same = (cur_null & prev_null) | (~cur_null & ~prev_null & ((values == prev) | (values.isna() & prev.isna())))
-    first = pd.Series(False, index=pdf.index)
-    if last_seq is None:
-        first.iloc[0] = True
-    keep = first | ~same
-    tail = pdf.iloc[-1]
-    state.update((int(tail["seq"]), None if pd.isna(tail["value"]) else float(tail["value"]), bool(tail["missing"])))
-    yield pdf[keep][["seq", "device_id", "value", "source_timestamp", "missing"]]
+    value, missing = pdf["value"].to_numpy()[order], pdf["missing"].to_numpy()[order]
+    prev, prev_missing = np.roll(value, 1), np.roll(missing, 1)
+    if known:
+        prev[0], prev_missing[0] = np.nan if last_value is None else last_value, last_is_null
+    same = (missing == prev_missing) & ((value == prev) | (np.isnan(value) & np.isnan(prev)))
+    same[0] &= known
+    state.update((int(seq[order[-1]]), None if np.isnan(value[-1]) else float(value[-1]), bool(missing[-1])))
+    if not same.all():
+        yield pdf.take(order[~same])
 
 
 def change_detection_stream(spark: SparkSession, samples_dir: str, changes_path: str, checkpoint: str,
@@ -59,11 +62,15 @@ def change_detection_stream(spark: SparkSession, samples_dir: str, changes_path:
     """Append every value change of every device to ``changes_path``.
 
     Null and NaN are different values.  pandas reads both alike, so a flag tells them apart.
+    Source times pass through pandas as microseconds, which need no time zone conversion for every device.
     """
-    samples = source(spark, samples_dir, "device_sample", files_per_batch).withColumn("missing", F.col("value").isNull())
+    samples = source(spark, samples_dir, "device_sample", files_per_batch).select(
+        "seq", "device_id", "value", F.coalesce(F.unix_micros("source_timestamp"), F.lit(NO_TIME)).alias("micros"),
+        F.col("value").isNull().alias("missing"))
     changes = samples.groupBy("device_id").applyInPandasWithState(
         _changes, outputStructType=OUTPUT, stateStructType=STATE, outputMode="append",
         timeoutConf=GroupStateTimeout.NoTimeout)
-    value = F.when(~F.col("missing"), F.coalesce("value", F.lit(float("nan"))))
-    changes = changes.withColumn("value", value).drop("missing")
+    changes = changes.select(
+        "seq", "device_id", F.when(~F.col("missing"), F.coalesce("value", F.lit(float("nan")))).alias("value"),
+        F.when(F.col("micros") != NO_TIME, F.timestamp_micros("micros")).alias("source_timestamp"))
     return run(changes.writeStream.format("parquet").option("path", changes_path).outputMode("append"), checkpoint, trigger)
