@@ -94,6 +94,17 @@ def test_shingle_join_equals_brute_force(spark, docs):
     assert len(set(truth.values())) < len(truth) - 40
 
 
+def test_only_sets_with_copies_are_looked_up(spark):
+    rng = random.Random(21)
+    once, often, twice = [sentence(rng, 30) for _ in range(40)], sentence(rng, 30), sentence(rng, 3)
+    rows = [*enumerate(once, 100), *((i, often) for i in range(50, 80)), (7, twice), (5, twice), (5, twice), (None, often), (1, ""), (2, None), (3, None)]
+    folder = run_dir(spark, "test")
+    found = shingle_components(spark.createDataFrame(rows, "doc_id long, text string"), folder).collect()
+    assert sorted((r.doc_id or 0, r.component_id or 0) for r in found) == sorted(
+        [(0, 0), (1, 1), (2, 2), (3, 3), (5, 5), (5, 5), (7, 5), *((i, 50) for i in range(50, 80)), *((i, i) for i in range(100, 140))])
+    assert sorted(r.doc for r in spark.read.parquet(f"{folder}/copies").collect()) == [5, 50]
+
+
 def test_repeated_passages_are_cut_and_other_text_stays(spark):
     rng = random.Random(2)
     shared = sentence(rng, 60)
