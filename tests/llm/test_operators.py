@@ -105,6 +105,23 @@ def test_only_sets_with_copies_are_looked_up(spark):
     assert sorted(r.doc for r in spark.read.parquet(f"{folder}/copies").collect()) == [5, 50]
 
 
+def test_a_group_of_edited_copies_is_joined_before_all_its_pairs_are_compared(spark):
+    rng = random.Random(22)
+    base = sentence(rng, 150).split()
+    texts = {}
+    for i in range(240):
+        words = list(base)
+        for at in rng.sample(range(10, 140, 8), 3):
+            words[at] = f"edit{i}x{at}"
+        texts[i] = " ".join(words)
+    sets = {i: {tuple(t.split()[j:j + 5]) for j in range(146)} for i, t in texts.items()}
+    links = [(a, b) for a, b in itertools.combinations(sets, 2) if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])]
+    folder = run_dir(spark, "test")
+    found = shingle_components(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), folder).collect()
+    assert {r.doc_id: r.component_id for r in found} == components(sets, links)
+    assert len(links) > 1000 and spark.read.parquet(f"{folder}/more-pairs").count() < len(links) // 10
+
+
 def test_repeated_passages_are_cut_and_other_text_stays(spark):
     rng = random.Random(2)
     shared = sentence(rng, 60)
